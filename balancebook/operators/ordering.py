@@ -4,18 +4,19 @@ A running balance is a cumulative sum ordered within a group such as
 (company, year, account). The plain window ``sum().over(partitionBy(group))``
 puts a whole group in one task; one control account or one one-time partner
 can hold a large share of all lines, and AQE does not split window
-partitions. This module computes the same values as a parallel prefix sum:
+partitions. Here the order is ``(coarse..., seq)`` where ``seq`` is a unique
+integer (the input's ``line_seq``), and the running total is assembled from
+three bounded pieces, all keyed on data so every evaluation agrees:
 
-1. range-partition the rows on (group, order): a hot group is cut into
-   contiguous slices, each no larger than a range partition;
-2. a window per (slice, group) gives the running total inside each slice;
-3. per-(slice, group) totals (one row per slice and group, so small) are
-   prefix-summed per group in slice order;
-4. each row adds the total of the earlier slices of its group.
+* chunk: rows of one (group, coarse value) with the same ``seq >> 20``; a
+  chunk is a contiguous run of the order and holds at most 2^20 rows;
+* chunk offsets: totals of the earlier chunks of the same (group, coarse)
+  value, from a partially aggregated chunk table;
+* coarse offsets: totals of the earlier coarse values (days) of the group,
+  at most one row per day.
 
-The order columns must form a unique order within a group (the tables carry
-a unique ``line_seq`` for that), so the result does not depend on
-partitioning or task scheduling.
+The lines are shuffled once, on the chunk key; the join with the offsets and
+the in-chunk window share that partitioning.
 """
 
 from __future__ import annotations
@@ -23,7 +24,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE = "__slice"
+CHUNK_BITS = 20
+_CHUNK = "__chunk"
+
+
+def _internal_keys(df: DataFrame, keys: list[str], nullable: list[str]) -> tuple[DataFrame, list[str]]:
+    """Replace nullable keys by a (is-null flag, value-or-default) pair so plain equality matches nulls."""
+    out_keys = []
+    for k in keys:
+        if k in nullable:
+            flag, value = f"__kn_{k}", f"__kv_{k}"
+            df = df.withColumn(flag, F.col(k).isNull()).withColumn(value, F.coalesce(F.col(k), F.lit("")))
+            out_keys += [flag, value]
+        else:
+            out_keys.append(k)
+    return df, out_keys
 
 
 def running_totals(
@@ -31,38 +46,57 @@ def running_totals(
     keys: list[str],
     order: list[str],
     measures: dict[str, F.Column],
+    nullable_keys: list[str] | None = None,
+    chunk_bits: int = CHUNK_BITS,
 ) -> DataFrame:
     """Add, for each name in ``measures``, the inclusive running sum of its column
-    within ``keys`` in ``order``. Keys are matched null-safely."""
-    value_cols = {f"__v_{name}": expr for name, expr in measures.items()}
-    base = df.select("*", *[expr.alias(v) for v, expr in value_cols.items()])
-    ranged = base.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    within ``keys`` in ``order``; the last order column must be a unique integer within keys.
 
-    inside = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.select("*", *[F.sum(v).over(inside).alias(f"__l_{v}") for v in value_cols])
+    Keys listed in ``nullable_keys`` match null to null. A chunk holds at most
+    ``2**chunk_bits`` rows."""
+    *coarse, seq = order
+    values = {f"__v{i}": expr for i, expr in enumerate(measures.values())}
+    base = df.select("*", *[e.alias(v) for v, e in values.items()], F.shiftright(F.col(seq), chunk_bits).alias(_CHUNK))
+    base, ikeys = _internal_keys(base, keys, nullable_keys or [])
+    fine = [*ikeys, *coarse, _CHUNK]
 
-    slice_totals = ranged.groupBy(_SLICE, *keys).agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
-    earlier = (
-        Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        if keys
-        else Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    chunk_tot = base.groupBy(*fine).agg(*[F.sum(v).alias(f"{v}_c") for v in values])
+    coarse_tot = chunk_tot.groupBy(*ikeys, *coarse).agg(*[F.sum(f"{v}_c").alias(f"{v}_g") for v in values])
+    w_coarse = None
+    if coarse:
+        w_coarse = Window.partitionBy(*ikeys).orderBy(*coarse) if ikeys else Window.orderBy(*coarse)
+    if w_coarse is not None:
+        w_coarse = w_coarse.rowsBetween(Window.unboundedPreceding, -1)
+        coarse_off = coarse_tot.select(
+            *ikeys, *coarse, *[F.coalesce(F.sum(f"{v}_g").over(w_coarse), F.lit(0)).alias(f"{v}_go") for v in values]
+        )
+    w_chunk = Window.partitionBy(*ikeys, *coarse).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_tot.select(
+        *fine, *[F.coalesce(F.sum(f"{v}_c").over(w_chunk), F.lit(0)).alias(f"{v}_co") for v in values]
     )
-    offsets = slice_totals.select(
-        F.col(_SLICE).alias("__o_slice"),
-        *[F.col(k).alias(f"__o_{k}") for k in keys],
-        *[F.coalesce(F.sum(f"__t_{v}").over(earlier), F.lit(0)).alias(f"__o_{v}") for v in value_cols],
-    )
-    cond = local[_SLICE] == offsets["__o_slice"]
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(offsets[f"__o_{k}"])
-    joined = local.join(offsets, cond, "inner")
-    out = joined.select(
+    if w_coarse is not None:
+        offsets = offsets.join(coarse_off, [*ikeys, *coarse], "inner")
+    else:
+        offsets = offsets.select("*", *[F.lit(0).alias(f"{v}_go") for v in values])
+
+    joined = base.join(offsets, fine, "inner")
+    w_line = Window.partitionBy(*fine).orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.select(
         *[F.col(c) for c in df.columns],
-        *[(F.col(f"__l_{v}") + F.col(f"__o_{v}")).alias(name) for name, v in zip(measures, value_cols)],
+        *[
+            (F.sum(v).over(w_line) + F.col(f"{v}_co") + F.col(f"{v}_go")).alias(name)
+            for name, v in zip(measures, values)
+        ],
     )
-    return out
 
 
-def positions(df: DataFrame, keys: list[str], order: list[str], name: str = "position") -> DataFrame:
+def positions(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    name: str = "position",
+    nullable_keys: list[str] | None = None,
+    chunk_bits: int = CHUNK_BITS,
+) -> DataFrame:
     """1-based position of each row within ``keys`` in ``order`` (a skew-proof row_number)."""
-    return running_totals(df, keys, order, {name: F.lit(1).cast("bigint")})
+    return running_totals(df, keys, order, {name: F.lit(1).cast("bigint")}, nullable_keys, chunk_bits)
