@@ -15,8 +15,10 @@ three bounded pieces, all keyed on data so every evaluation agrees:
 * coarse offsets: totals of the earlier coarse values (days) of the group,
   at most one row per day.
 
-The lines are shuffled once, on the chunk key; the join with the offsets and
-the in-chunk window share that partitioning.
+The rows are shuffled once, on the chunk key, which the join with the
+offsets and the in-chunk window share; the chunk table is partially
+aggregated before its own (small) shuffle and materialized once, so the
+offsets and any roll-up of it never re-read the rows.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancebook.operators.materialize import materialized
+
 CHUNK_BITS = 20
 _CHUNK = "__chunk"
 
@@ -41,53 +45,98 @@ def _internal_keys(df: DataFrame, keys: list[str], nullable: list[str]) -> tuple
     return df, out_keys
 
 
-def running_totals(
+def running_totals_with_chunks(
     df: DataFrame,
     keys: list[str],
     order: list[str],
     measures: dict[str, F.Column],
     nullable_keys: list[str] | None = None,
     chunk_bits: int = CHUNK_BITS,
-) -> DataFrame:
-    """Add, for each name in ``measures``, the inclusive running sum of its column
-    within ``keys`` in ``order``; the last order column must be a unique integer within keys.
+    chunk_sums: dict[str, F.Column] | None = None,
+    chunk_source: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Running sums of ``measures`` plus the chunk table they were built from.
 
-    Keys listed in ``nullable_keys`` match null to null. A chunk holds at most
-    ``2**chunk_bits`` rows."""
+    The chunk table has one row per (keys, coarse order values, chunk) with
+    the chunk sums of ``measures`` and of ``chunk_sums``; callers roll it up
+    further (for example into months) without another pass over the rows.
+    It is aggregated from ``chunk_source`` (default ``df``), which may hold
+    more groups than ``df`` (for example every clean line while ``df`` holds
+    the enriched lines of reported accounts): the extra groups get offsets
+    that no row uses. It is materialized once, as every branch reads it.
+    """
     *coarse, seq = order
     values = {f"__v{i}": expr for i, expr in enumerate(measures.values())}
-    base = df.select("*", *[e.alias(v) for v, e in values.items()], F.shiftright(F.col(seq), chunk_bits).alias(_CHUNK))
-    base, ikeys = _internal_keys(base, keys, nullable_keys or [])
+    extras = {f"__x{i}": expr for i, expr in enumerate((chunk_sums or {}).values())}
+    chunk_col = F.shiftright(F.col(seq), chunk_bits).alias(_CHUNK)
+
+    source = chunk_source if chunk_source is not None else df
+    src = source.select(*keys, *coarse, *[e.alias(v) for v, e in {**values, **extras}.items()], chunk_col)
+    src, ikeys = _internal_keys(src, keys, nullable_keys or [])
     fine = [*ikeys, *coarse, _CHUNK]
+    chunk_tot = materialized(
+        src.groupBy(*fine).agg(*[F.sum(v).alias(f"{v}_c") for v in values], *[F.sum(x).alias(f"{x}_c") for x in extras])
+    )
 
-    chunk_tot = base.groupBy(*fine).agg(*[F.sum(v).alias(f"{v}_c") for v in values])
-    coarse_tot = chunk_tot.groupBy(*ikeys, *coarse).agg(*[F.sum(f"{v}_c").alias(f"{v}_g") for v in values])
-    w_coarse = None
+    w_chunk = Window.partitionBy(*ikeys, *coarse).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_tot.select(
+        *fine, *[F.coalesce(F.sum(f"{v}_c").over(w_chunk), F.lit(0)).alias(f"{v}_co") for v in values]
+    )
     if coarse:
+        coarse_tot = chunk_tot.groupBy(*ikeys, *coarse).agg(*[F.sum(f"{v}_c").alias(f"{v}_g") for v in values])
         w_coarse = Window.partitionBy(*ikeys).orderBy(*coarse) if ikeys else Window.orderBy(*coarse)
-    if w_coarse is not None:
         w_coarse = w_coarse.rowsBetween(Window.unboundedPreceding, -1)
         coarse_off = coarse_tot.select(
             *ikeys, *coarse, *[F.coalesce(F.sum(f"{v}_g").over(w_coarse), F.lit(0)).alias(f"{v}_go") for v in values]
         )
-    w_chunk = Window.partitionBy(*ikeys, *coarse).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_tot.select(
-        *fine, *[F.coalesce(F.sum(f"{v}_c").over(w_chunk), F.lit(0)).alias(f"{v}_co") for v in values]
-    )
-    if w_coarse is not None:
         offsets = offsets.join(coarse_off, [*ikeys, *coarse], "inner")
     else:
         offsets = offsets.select("*", *[F.lit(0).alias(f"{v}_go") for v in values])
 
+    base = df.select("*", *[e.alias(v) for v, e in values.items()], chunk_col)
+    base, _ = _internal_keys(base, keys, nullable_keys or [])
+    # The only shuffle of the rows: the offset join and the in-chunk window
+    # both read this partitioning.
+    base = base.repartition(*fine)
     joined = base.join(offsets, fine, "inner")
     w_line = Window.partitionBy(*fine).orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(
+    rows = joined.select(
         *[F.col(c) for c in df.columns],
         *[
             (F.sum(v).over(w_line) + F.col(f"{v}_co") + F.col(f"{v}_go")).alias(name)
             for name, v in zip(measures, values)
         ],
     )
+    key_cols = []
+    for k in keys:
+        if k in (nullable_keys or []):
+            key_cols.append(F.when(~F.col(f"__kn_{k}"), F.col(f"__kv_{k}")).alias(k))
+        else:
+            key_cols.append(F.col(k))
+    chunks = chunk_tot.select(
+        *key_cols,
+        *coarse,
+        *[F.col(f"{v}_c").alias(name) for name, v in zip(measures, values)],
+        *[F.col(f"{x}_c").alias(name) for name, x in zip(chunk_sums or {}, extras)],
+    )
+    return rows, chunks
+
+
+def running_totals(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    measures: dict[str, F.Column],
+    nullable_keys: list[str] | None = None,
+    chunk_bits: int = CHUNK_BITS,
+) -> DataFrame:
+    """Add, for each name in ``measures``, the inclusive running sum of its column
+    within ``keys`` in ``order``; the last order column must be a unique integer within keys.
+
+    Keys listed in ``nullable_keys`` match null to null. A chunk holds at most
+    ``2**chunk_bits`` rows."""
+    rows, _ = running_totals_with_chunks(df, keys, order, measures, nullable_keys, chunk_bits)
+    return rows
 
 
 def positions(

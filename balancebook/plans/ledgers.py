@@ -3,14 +3,16 @@ its running balance, a subtotal after each month, a total and a closing row.
 
 Plan shape, for every company and year at once:
 
-* lines are joined to the account spine (a bounded dimension, broadcast) and
-  to the counterparty lookup;
+* lines are joined to the account spine and to the counterparty lookup,
+  both bounded dimensions of the opening file, broadcast;
 * running balances and line positions come from ``running_totals``, a
-  parallel prefix sum that splits hot accounts across tasks;
-* month subtotals, totals and the row numbers of summary rows come from one
-  (group, month) aggregate of at most twelve rows per block, partially
-  aggregated before its shuffle;
-* the five row kinds are unioned by name.
+  parallel prefix sum that splits hot accounts across tasks and shuffles
+  the lines once;
+* month subtotals, totals and the row numbers of summary rows roll up from
+  that prefix sum's chunk table (at most twelve rows per block), so lines
+  are read once;
+* line, subtotal and summary rows are unioned by name; opening, total and
+  closing rows come out of one projection per block.
 
 ``row_no`` of a line is 1 (opening) + its position + the number of earlier
 months with lines; a month's subtotal follows its last line.
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from balancebook.functions.columns import credit_part, debit_part, money, sum_money, zero
 from balancebook.operators.aggregates import monthly_running, opening_by_account, partner_spine
 from balancebook.operators.joins import active_k, counterparty_lookup
-from balancebook.operators.ordering import running_totals
+from balancebook.operators.materialize import materialized
+from balancebook.operators.ordering import running_totals, running_totals_with_chunks
 from balancebook.plans.balances import general_inputs
 from balancebook.scope import K, Scope
 from balancebook.sources.scans import scan_partner_opening, scan_partner_postings
@@ -46,25 +49,24 @@ def _null(type_name: str) -> F.Column:
     return F.lit(None).cast(type_name)
 
 
-def ordered_lines(lines: DataFrame, key: str) -> DataFrame:
-    """Lines of each block with ``line_pos`` (1..n) and ``run_amount`` (inclusive running sum)."""
-    return running_totals(
+def ordered_lines(lines: DataFrame, key: str, all_lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Lines of each block with ``line_pos`` (1..n) and ``run_amount`` (inclusive running sum),
+    and the per-(block, month) summary of ``all_lines`` (default ``lines``) from the same chunk table."""
+    ordered, chunks = running_totals_with_chunks(
         lines,
         [*K, key],
         LINE_ORDER,
         {"run_amount": F.col("amount"), "line_pos": F.lit(1).cast("bigint")},
+        chunk_sums={"debit": debit_part(F.col("amount")), "credit": credit_part(F.col("amount"))},
+        chunk_source=all_lines,
     )
-
-
-def month_summary(lines: DataFrame, key: str) -> DataFrame:
-    """One row per (block, month with lines): sums, count, month index and cumulative values."""
-    monthly = lines.groupBy(*K, key, F.month("posting_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"),
-        sum_money(debit_part(F.col("amount"))).alias("debit"),
-        sum_money(credit_part(F.col("amount"))).alias("credit"),
-        sum_money(F.col("amount")).alias("net"),
+    monthly = chunks.groupBy(*K, key, F.month("posting_date").alias("month")).agg(
+        F.sum("line_pos").alias("n"),
+        sum_money(F.col("debit")).alias("debit"),
+        sum_money(F.col("credit")).alias("credit"),
+        sum_money(F.col("run_amount")).alias("net"),
     )
-    return monthly_running(monthly, [*K, key])
+    return ordered, monthly_running(monthly, [*K, key])
 
 
 def ledger_rows(
@@ -76,27 +78,31 @@ def ledger_rows(
     line_values: dict[str, F.Column],
     tables: LedgerTables | None = None,
     spine_source: str = "opening_balances",
+    all_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Assemble ledger blocks.
 
-    ``spine``: K, ``key``, ``opening``. ``lines``: K, ``key``, line_seq,
-    posting_date, document_no, amount and the columns used by ``line_values``.
-    Lines outside the spine vanish. With ``keep_inactive`` a spine entry
-    without lines still gets opening, total and closing rows.
+    ``spine``: K, ``key``, ``opening``: the blocks. ``lines``: lines of spine
+    blocks only, with K, ``key``, line_seq, posting_date, document_no, amount,
+    ``opening`` and the columns used by ``line_values``; ``all_lines`` may add
+    lines of other keys (they are ignored). With ``keep_inactive`` a spine
+    entry without lines still gets opening, total and closing rows.
     """
     group = [*K, key]
-    spine_dim = spine.select(*group, "opening")
-    if tables is not None:
-        spine_dim = tables.dim(spine_dim, spine_source)
-    in_spine = lines.join(spine_dim, group, "inner")
-    months = month_summary(in_spine, key)
+    ordered, all_months = ordered_lines(lines, key, all_lines)
+    if keep_inactive:
+        # Blocks exist only in company-years having lines (of any key).
+        spine = spine.join(all_months.select(*K).distinct(), K, "left_semi")
+    spine_open = spine.select(*group, "opening")
+    months = all_months.join(spine_open.select(*group), group, "left_semi")
 
-    ordered = ordered_lines(in_spine, key)
     month_index = months.select(*group, "month", "month_index")
+    if tables is not None:
+        month_index = tables.dim(month_index, spine_source, factor=12)
     with_month = ordered.withColumn("month", F.month("posting_date")).join(month_index, [*group, "month"], "inner")
     line_rows = with_month.select(
         *group,
-        (1 + F.col("line_pos") + F.col("month_index") - 1).cast("int").alias("row_no"),
+        (F.col("line_pos") + F.col("month_index")).cast("int").alias("row_no"),
         F.lit("line").alias("row_kind"),
         "line_seq",
         "posting_date",
@@ -108,7 +114,7 @@ def ledger_rows(
         money(F.col("opening") + F.col("run_amount")).alias("balance"),
     )
 
-    subtotal_rows = months.join(spine_dim, group, "inner").select(
+    subtotal_rows = months.join(spine_open, group, "inner").select(
         *group,
         (1 + F.col("cum_n") + F.col("month_index")).cast("int").alias("row_no"),
         F.lit("subtotal").alias("row_kind"),
@@ -129,7 +135,7 @@ def ledger_rows(
         sum_money(F.col("credit")).alias("credit"),
         sum_money(F.col("net")).alias("net"),
     )
-    blocks = spine.select(*group, "opening").join(totals, group, "left" if keep_inactive else "inner")
+    blocks = spine_open.join(totals, group, "left" if keep_inactive else "inner")
     blocks = blocks.select(
         *group,
         "opening",
@@ -140,43 +146,54 @@ def ledger_rows(
         money(F.col("opening") + F.coalesce(F.col("net"), zero())).alias("final"),
     )
     empty_values = [_null("string").alias(name) for name in line_values]
-
-    def summary(kind: str, row_no: F.Column, date: F.Column | None, debit, credit, balance) -> DataFrame:
-        return blocks.select(
-            *group,
-            row_no.cast("int").alias("row_no"),
-            F.lit(kind).alias("row_kind"),
-            _null("bigint").alias("line_seq"),
-            (date if date is not None else _null("date")).alias("posting_date"),
-            _null("int").alias("month"),
-            _null("string").alias("document_no"),
-            *empty_values,
+    null_m = _null("decimal(18,2)")
+    def kind(name: str, row_no: F.Column, date: F.Column, debit: F.Column, credit: F.Column) -> F.Column:
+        return F.struct(
+            F.lit(name).alias("row_kind"),
+            row_no.cast("bigint").alias("row_no"),
+            date.alias("posting_date"),
             debit.alias("debit"),
             credit.alias("credit"),
-            balance.alias("balance"),
+            (F.col("opening") if name == "opening" else F.col("final")).alias("balance"),
         )
 
-    null_m = _null("decimal(18,2)")
-    opening_rows = summary("opening", F.lit(1), scope.start(F.col("report_year")), null_m, null_m, F.col("opening"))
-    total_rows = summary(
-        "total", 2 + F.col("n") + F.col("n_months"), None, F.col("debit"), F.col("credit"), F.col("final")
+    kinds = F.array(
+        kind("opening", F.lit(1), scope.start(F.col("report_year")), null_m, null_m),
+        kind("total", 2 + F.col("n") + F.col("n_months"), _null("date"), F.col("debit"), F.col("credit")),
+        kind("closing", 3 + F.col("n") + F.col("n_months"), scope.end(F.col("report_year")), null_m, null_m),
     )
-    closing_rows = summary(
-        "closing", 3 + F.col("n") + F.col("n_months"), scope.end(F.col("report_year")), null_m, null_m, F.col("final")
+    summary_rows = blocks.select(*group, F.inline(kinds)).select(
+        *group,
+        F.col("row_no").cast("int").alias("row_no"),
+        "row_kind",
+        _null("bigint").alias("line_seq"),
+        "posting_date",
+        _null("int").alias("month"),
+        _null("string").alias("document_no"),
+        *empty_values,
+        "debit",
+        "credit",
+        "balance",
     )
-    return line_rows.unionByName(subtotal_rows).unionByName(opening_rows).unionByName(total_rows).unionByName(closing_rows)
+    return line_rows.unionByName(subtotal_rows).unionByName(summary_rows)
+
 
+def general_spine(tables: LedgerTables, scope: Scope, bank: bool = False, restrict: bool = True):
+    """Inputs of the general ledger.
 
-def general_spine(tables: LedgerTables, scope: Scope, bank: bool = False):
-    """Inputs of the general ledger: lines with label and counterparty, and the account spine."""
+    Returns the clean inputs, the account spine (opening accounts of
+    company-years having lines, with name and opening balance; every opening
+    account when not ``restrict``) and the spine's lines with counter
+    account, name and opening. Both lookups come
+    from the opening file, a bounded dimension, and are broadcast.
+    """
     inputs = general_inputs(tables, scope, bank)
-    opening = opening_by_account(inputs.opening)
-    spine = opening.join(active_k(inputs.lines), K, "left_semi").select(
-        *K, "account", "name", F.col("open_balance").alias("opening")
+    opening = opening_by_account(inputs.opening).select(*K, "account", "name", F.col("open_balance").alias("opening"))
+    lookup = counterparty_lookup(inputs.opening).select(*K, "offset_account", "counter_account")
+    lines = inputs.lines.join(tables.dim(lookup, "opening_balances"), [*K, "offset_account"], "left").join(
+        tables.dim(opening, "opening_balances"), [*K, "account"], "inner"
     )
-    lookup = tables.dim(counterparty_lookup(inputs.opening).select(*K, "offset_account", "counter_account"), "opening_balances")
-    names = tables.dim(spine.select(*K, "account", "name"), "opening_balances")
-    lines = inputs.lines.join(lookup, [*K, "offset_account"], "left").join(names, [*K, "account"], "left")
+    spine = opening.join(active_k(inputs.lines), K, "left_semi") if restrict else opening
     return inputs, spine, lines
 
 
@@ -186,19 +203,21 @@ def general_ledger(tables: LedgerTables, scope: Scope = Scope(), bank: bool = Fa
     In bank mode the counterparty lookup holds only bank opening rows, so a
     counterpart outside the bank accounts shows a null counter account.
     """
-    _, spine, lines = general_spine(tables, scope, bank)
+    inputs, spine, lines = general_spine(tables, scope, bank, restrict=False)
     values = {
         "label": F.coalesce(F.col("text"), F.col("reference"), F.col("name")),
         "counter_account": F.col("counter_account"),
     }
-    rows = ledger_rows(spine, lines, "account", scope, True, values, tables)
+    rows = ledger_rows(spine, lines, "account", scope, True, values, tables, all_lines=inputs.lines)
     return rows.select(*GENERAL_COLUMNS)
 
 
 def partner_inputs(tables: LedgerTables, scope: Scope, partner_type: str):
+    """Partner spine (opening = signed total) and the lines of spine partners."""
     opening = scan_partner_opening(tables.partner_openings, scope, partner_type)
     spine = partner_spine(opening).select(*K, "partner", "name", F.col("total").alias("opening"))
     lines = scan_partner_postings(tables.partner_lines, scope, partner_type)
+    lines = lines.join(tables.dim(spine.select(*K, "partner", "opening"), "partner_openings"), [*K, "partner"], "inner")
     return spine, lines
 
 
@@ -212,9 +231,8 @@ def partner_ledger(tables: LedgerTables, partner_type: str, scope: Scope = Scope
 
 def running_balance(tables: LedgerTables, scope: Scope = Scope()) -> DataFrame:
     """Balance after each clean line of every spine account: opening plus the running sum."""
-    _, spine, lines = general_spine(tables, scope)
-    in_spine = lines.join(tables.dim(spine.select(*K, "account", "opening"), "opening_balances"), [*K, "account"], "inner")
-    ordered = ordered_lines(in_spine, "account")
+    _, _, lines = general_spine(tables, scope)
+    ordered, _ = ordered_lines(lines, "account")
     return ordered.select(
         "line_seq", *K, "account", "amount", money(F.col("opening") + F.col("run_amount")).alias("balance")
     )
@@ -223,9 +241,14 @@ def running_balance(tables: LedgerTables, scope: Scope = Scope()) -> DataFrame:
 def monthly_subtotals(tables: LedgerTables, scope: Scope = Scope()) -> DataFrame:
     """Per spine account and month with lines: debit, credit and month-end balance."""
     _, spine, lines = general_spine(tables, scope)
-    spine_dim = tables.dim(spine.select(*K, "account", "opening"), "opening_balances")
-    months = month_summary(lines.join(spine_dim, [*K, "account"], "left_semi"), "account")
-    return months.join(spine_dim, [*K, "account"], "inner").select(
+    months = lines.groupBy(*K, "account", F.month("posting_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        sum_money(debit_part(F.col("amount"))).alias("debit"),
+        sum_money(credit_part(F.col("amount"))).alias("credit"),
+        sum_money(F.col("amount")).alias("net"),
+    )
+    months = monthly_running(months, [*K, "account"])
+    return months.join(spine.select(*K, "account", "opening"), [*K, "account"], "inner").select(
         *K,
         "account",
         F.col("month").cast("int").alias("month"),

@@ -61,17 +61,17 @@ class LedgerTables:
             self._counts[name] = self.table(name).count()
         return self._counts[name]
 
-    def bounded(self, name: str) -> bool:
-        """True when ``name`` is small enough for derived dimensions to be broadcast."""
-        return self.row_count(name) <= self.broadcast_max_rows
+    def bounded(self, name: str, factor: int = 1) -> bool:
+        """True when ``factor`` rows per row of ``name`` are few enough to broadcast."""
+        return self.row_count(name) * factor <= self.broadcast_max_rows
 
-    def dim(self, df: DataFrame, source: str) -> DataFrame:
-        """Mark ``df`` (derived from table ``source``) for broadcast if the source is bounded.
+    def dim(self, df: DataFrame, source: str, factor: int = 1) -> DataFrame:
+        """Mark ``df`` for broadcast if it is bounded by ``factor`` rows per row of table ``source``.
 
         Above the bound the hint is left out and Spark plans a shuffle join;
         AQE can still switch to a broadcast at run time from measured sizes.
         """
-        return F.broadcast(df) if self.bounded(source) else df
+        return F.broadcast(df) if self.bounded(source, factor) else df
 
     journal_lines = property(lambda self: self.table("journal_lines"))
     partner_lines = property(lambda self: self.table("partner_lines"))
