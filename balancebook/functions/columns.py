@@ -5,9 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-MONEY = DecimalType(18, 2)
+# Amounts: exact decimals with cents (named as a type string, which is cheaper to pass to Spark than a type object).
+MONEY = "decimal(18,2)"
 
 # First characters of the charge, income and other-result classes: their
 # opening balances are not carried forward, and the trial balance puts them

@@ -83,20 +83,19 @@ def period_movements(gl_lines: DataFrame) -> DataFrame:
 
 def with_closing(df: DataFrame) -> DataFrame:
     """From open_* and move_* (nulls as 0) derive cum_* and close_*; at most one closing side is set."""
-    od = F.coalesce(F.col("open_debit"), zero())
-    oc = F.coalesce(F.col("open_credit"), zero())
-    md = F.coalesce(F.col("move_debit"), zero())
-    mc = F.coalesce(F.col("move_credit"), zero())
-    out = (
-        df.withColumn("open_debit", money(od))
-        .withColumn("open_credit", money(oc))
-        .withColumn("move_debit", money(md))
-        .withColumn("move_credit", money(mc))
-        .withColumn("cum_debit", money(od + md))
-        .withColumn("cum_credit", money(oc + mc))
+    sides = {m: money(F.coalesce(F.col(m), zero())) for m in ["open_debit", "open_credit", "move_debit", "move_credit"]}
+    cum_debit = money(sides["open_debit"] + sides["move_debit"])
+    cum_credit = money(sides["open_credit"] + sides["move_credit"])
+    net = cum_debit - cum_credit
+    return df.withColumns(
+        {
+            **sides,
+            "cum_debit": cum_debit,
+            "cum_credit": cum_credit,
+            "close_debit": positive_part(net),
+            "close_credit": positive_part(-net),
+        }
     )
-    net = F.col("cum_debit") - F.col("cum_credit")
-    return out.withColumn("close_debit", positive_part(net)).withColumn("close_credit", positive_part(-net))
 
 
 def sum_measures() -> list[F.Column]:

@@ -54,12 +54,48 @@ def general_inputs(tables: LedgerTables, scope: Scope, bank: bool = False) -> Ge
     return GeneralInputs(lines, opening)
 
 
+def with_lines_in_k(opening: DataFrame, movements: DataFrame, keys: list[str], nullable: list[str] | None = None) -> DataFrame:
+    """Opening rows joined to their movements, kept only in company-years having any line.
+
+    A full outer join keeps movements of accounts without an opening long
+    enough to mark their company-year as active (a window per company-year
+    over per-account rows, so the lines are read once); such rows are then
+    dropped, as are company-years without lines.
+    """
+    marked_open = opening.withColumn("__open", F.lit(True))
+    marked_moves = movements.withColumn("__moved", F.lit(True))
+    if nullable:
+        joined = full_outer_null_safe(marked_open, marked_moves, keys, nullable)
+    else:
+        joined = marked_open.join(marked_moves, keys, "full_outer")
+    has_lines = F.max(F.coalesce(F.col("__moved"), F.lit(False))).over(Window.partitionBy(*K))
+    active = joined.withColumn("__active", has_lines)
+    return active.where(F.col("__open").isNotNull() & F.col("__active")).drop("__open", "__moved", "__active")
+
+
+def full_outer_null_safe(left: DataFrame, right: DataFrame, keys: list[str], nullable: list[str]) -> DataFrame:
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys + nullable else F.col(c) for c in right.columns])
+    cond = None
+    for c in keys:
+        e = left[c] == r[f"__r_{c}"]
+        cond = e if cond is None else cond & e
+    for c in nullable:
+        e = left[c].eqNullSafe(r[f"__r_{c}"])
+        cond = cond & e
+    j = left.join(r, cond, "full_outer")
+    return j.select(
+        *[F.coalesce(F.col(c), F.col(f"__r_{c}")).alias(c) for c in keys],
+        *[F.when(F.col("__open").isNotNull(), F.col(c)).otherwise(F.col(f"__r_{c}")).alias(c) for c in nullable],
+        *[c for c in left.columns if c not in keys + nullable],
+        *[c for c in right.columns if c not in keys + nullable],
+    )
+
+
 def closing_balances_from(inputs: GeneralInputs, tables: LedgerTables | None = None) -> DataFrame:
     """The eight measures per spine account (opening accounts of company-years having lines)."""
-    movements = period_movements(inputs.lines)
+    movements = period_movements(inputs.lines).drop("n_lines")
     opening = opening_by_account(inputs.opening)
-    spine = opening.join(active_k(movements), K, "left_semi")
-    joined = spine.join(movements.drop("n_lines"), [*K, "account"], "left")
+    joined = with_lines_in_k(opening, movements, [*K, "account"])
     return with_closing(joined).select(*K, "account", "name", *MEASURES)
 
 
@@ -67,10 +103,6 @@ def closing_balances(tables: LedgerTables, scope: Scope = Scope()) -> DataFrame:
     return closing_balances_from(general_inputs(tables, scope)).drop("name")
 
 
-def _order_key(kind_rank: F.Column, cls: F.Column, class_tail: F.Column, prefix: F.Column, prefix_tail: F.Column, code: F.Column):
-    return [kind_rank, cls, class_tail, prefix, prefix_tail, code]
-
-
 def trial_balance_rows(closing: DataFrame, chart: DataFrame, tables: LedgerTables | None = None) -> DataFrame:
     """Account, prefix, class, section and total rows in report order, with ``row_no`` per K.
 
@@ -149,8 +181,8 @@ def trial_balance_detail(tables: LedgerTables, scope: Scope = Scope(), bank: boo
     """
     inputs = general_inputs(tables, scope, bank)
     moves = movement_sums(inputs.lines, [*K, "account", "group_account"]).drop("n_lines")
-    pairs = opening_by_pair(inputs.opening).join(active_k(inputs.lines), K, "left_semi")
-    joined = null_safe_left(pairs, moves, [*K, "account"], ["group_account"])
+    pairs = opening_by_pair(inputs.opening)
+    joined = with_lines_in_k(pairs, moves, [*K, "account"], ["group_account"])
     unmapped = F.col("account") == UNMAPPED_ACCOUNT
     joined = joined.withColumn("move_debit", F.when(unmapped, F.lit(0)).otherwise(F.col("move_debit"))).withColumn(
         "move_credit", F.when(unmapped, F.lit(0)).otherwise(F.col("move_credit"))
