@@ -84,10 +84,15 @@ def refresh_trial_balance(tables: LedgerTables, store_path: str, targets: DataFr
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.dropTempView(view)
-    stored = spark.read.parquet(store_path)
+    stored = read_store(spark, store_path)
     return stored.join(F.broadcast(targets), K, "left_semi").select(*K, *STORE_COLUMNS)
 
 
+def read_store(spark, store_path: str) -> DataFrame:
+    """The stored trial balance; readable even when every partition has been emptied."""
+    return spark.read.schema(STORE_DDL).parquet(store_path)
+
+
 def _store_types() -> list[tuple[str, str]]:
     pairs = []
     for part in STORE_DDL.split(", "):

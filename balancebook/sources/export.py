@@ -71,8 +71,10 @@ def export_reports(
     entries = []
     for name in names:
         path = f"{out_dir}/{name}"
-        builders[name](tables).write.mode("overwrite").partitionBy(*K).format(file_format).save(path)
-        written = spark.read.format(file_format).load(path)
+        report = builders[name](tables)
+        report.write.mode("overwrite").partitionBy(*K).format(file_format).save(path)
+        # Read back with the report's schema: a report without rows leaves no data files.
+        written = spark.read.schema(report.schema).format(file_format).load(path)
         counts = written.groupBy(*K).agg(F.count(F.lit(1)).alias("row_count"))
         entry = universe.join(counts, K, "full_outer").select(
             F.lit(name).alias("report"),

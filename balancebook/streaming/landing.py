@@ -97,7 +97,8 @@ def start_landing(
     With ``available_now`` the queries process what has arrived and stop;
     otherwise they keep running and pick up new files as they arrive.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    # Uploads may arrive in any folder layout below the incoming folder.
+    reader = spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(paths.incoming)
