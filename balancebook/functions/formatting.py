@@ -12,6 +12,16 @@ FRENCH_MONTHS = [
 ]
 
 
+# Short month names used in printed dates such as '09-Fev-2024', January to December.
+FRENCH_SHORT_MONTHS = ["Jan", "Fev", "Mar", "Avr", "Mai", "Juin", "Juil", "Aou", "Sep", "Oct", "Nov", "Dec"]
+
+
+def french_print_date(d: Column) -> Column:
+    """'dd-Mmm-yyyy' with a French short month name: 2024-02-09 gives '09-Fev-2024'."""
+    short = F.element_at(F.array(*[F.lit(m) for m in FRENCH_SHORT_MONTHS]), F.month(d))
+    return F.concat_ws("-", F.date_format(d, "dd"), short, F.date_format(d, "yyyy"))
+
+
 def french_month(month: Column) -> Column:
     return F.element_at(F.array(*[F.lit(m) for m in FRENCH_MONTHS]), month.cast("int"))
 

@@ -366,6 +366,22 @@ def stack_ledgers(spark, root, m1=1, m2=12) -> DataFrame:
     return presentation.stack_ledgers(sizes)
 
 
+def select_columns(spark, root) -> DataFrame:
+    """Journal lines reduced to the 17 declared extract columns, keyed by line_seq and K."""
+    jl = _t(spark, root).journal_lines
+    return scans.select_columns(jl, keep=("line_seq", "report_year", "source_file"))
+
+
+def present_columns(spark, root, m1=1, m2=12) -> DataFrame:
+    """The general ledger with French column headers and printed amounts, dates and captions."""
+    return presentation.printed_general_ledger(_t(spark, root), _scope(m1, m2))
+
+
+def apply_layout(spark, root, m1=1, m2=12, layout: str = "CIV_LAYOUT") -> DataFrame:
+    """The printed general ledger in a named layout (unknown names mean the default layout)."""
+    return presentation.apply_layout(presentation.printed_general_ledger(_t(spark, root), _scope(m1, m2)), layout)
+
+
 # Ingest, change detection, export
 
 

@@ -118,6 +118,7 @@ LEDGER_HEADERS = {
     "account_name": "Compte SYSCOHADA Desc",
     "posting_date": "Date",
     "document_no": "Pièce",
+    "row_no": "Ligne",
     "doc_type": "Type de pièce",
     "doc_type_name": "Désignation Type de pièce",
     "label": "Libellé",
@@ -169,6 +170,74 @@ LAYOUTS = {
 }
 
 
+def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
+    """General ledger rows as printed: text dates and amounts, captions, French headers.
+
+    Typed report rows are joined back to the printable attributes of their
+    line (group account, statutory names, entry fields) by ``line_seq``.
+    """
+    from balancebook.plans.ledgers import general_ledger
+    from balancebook.sources.scans import scan_gl_opening
+
+    gl = general_ledger(tables, scope)
+    jl = tables.journal_lines.select(
+        "line_seq", "company_name", "fiscal_year", "group_account", "group_account_name", "doc_type",
+        "doc_type_name", "reference", "offset_account", "entry_date", "entry_time", "user_id",
+    )
+    opening = scan_gl_opening(tables.opening_balances, scope)
+    names = opening.groupBy(*K, "account").agg(F.min_by("account_name", "line_seq").alias("account_name"))
+    counter_names = opening.groupBy(*K, F.col("account").alias("counter_account")).agg(
+        F.min_by("account_name", "line_seq").alias("counter_account_name")
+    )
+    year = F.col("report_year")
+    label = (
+        F.when(F.col("row_kind") == "opening", F.concat(F.lit("REPORT AU "), day_text(scope.start(year))))
+        .when(F.col("row_kind") == "closing", F.concat(F.lit("SOLDE AU "), day_text(scope.end(year))))
+        .otherwise(F.col("label"))
+    )
+    date_cell = (
+        F.when(F.col("row_kind") == "subtotal", F.lit("Sous-Total"))
+        .when(F.col("row_kind") == "total", F.lit("TOTAL"))
+        .otherwise(day_text(F.col("posting_date")))
+    )
+    rounded = (F.col("row_kind") == "opening") | ((F.col("row_kind") == "closing") & (F.col("row_no") == 3))
+    printed = (
+        gl.join(jl, "line_seq", "left")
+        .join(tables.dim(names, "opening_balances"), [*K, "account"], "left")
+        .join(tables.dim(counter_names, "opening_balances"), [*K, "counter_account"], "left")
+        .select(
+            *K,
+            "account",
+            "account_name",
+            "row_no",
+            "row_kind",
+            date_cell.alias("posting_date"),
+            F.when(F.col("row_kind") == "subtotal", french_month(F.col("month")))
+            .when(F.col("row_kind") == "closing", F.lit("SOLDE"))
+            .otherwise(F.col("doc_type"))
+            .alias("doc_type"),
+            "company_name",
+            "fiscal_year",
+            "group_account",
+            "group_account_name",
+            "document_no",
+            "doc_type_name",
+            label.alias("label"),
+            "reference",
+            format_amount(F.col("debit")).alias("debit"),
+            format_amount(F.col("credit")).alias("credit"),
+            format_general_balance(F.col("balance"), rounded).alias("balance"),
+            "offset_account",
+            "counter_account",
+            "counter_account_name",
+            F.date_format("entry_date", "yyyy-MM-dd").alias("entry_date"),
+            "entry_time",
+            "user_id",
+        )
+    )
+    return present_columns(printed)
+
+
 def present_columns(df: DataFrame, headers: dict[str, str] = LEDGER_HEADERS) -> DataFrame:
     """Rename the known columns to their French headers; other columns keep their names."""
     return df.select(*[F.col(c).alias(headers.get(c, c)) for c in df.columns])

@@ -30,6 +30,22 @@ def filed_under_own_company() -> F.Column:
     return F.col("company_code") == folder_company(F.col("source_file"))
 
 
+# The 17 columns of a journal extract, in the order they are declared.
+JOURNAL_LINE_COLUMNS = [
+    "company_code", "company_name", "fiscal_year", "group_account", "group_account_name", "account",
+    "posting_date", "document_no", "amount", "text", "reference", "doc_type", "offset_account",
+    "doc_type_name", "entry_date", "entry_time", "user_id",
+]
+
+
+def select_columns(df: DataFrame, columns: list[str] = JOURNAL_LINE_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the declared columns (plus ``keep``); a missing declared column is an error, not a null column."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    return df.select(*keep, *columns)
+
+
 def scan_gl_postings(journal_lines: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """General journal lines that reach the general reports.
 
