@@ -44,8 +44,10 @@ class GeneralInputs:
     opening: DataFrame
 
 
-def general_inputs(tables: LedgerTables, scope: Scope, bank: bool = False) -> GeneralInputs:
-    lines = scan_gl_postings(tables.journal_lines, scope)
+def general_inputs(
+    tables: LedgerTables, scope: Scope, bank: bool = False, extra_columns: tuple[str, ...] = ()
+) -> GeneralInputs:
+    lines = scan_gl_postings(tables.journal_lines, scope, extra_columns)
     opening = scan_gl_opening(tables.opening_balances, scope)
     if bank:
         bank_set = scan_account_set(tables.bank_codes)

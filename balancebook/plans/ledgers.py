@@ -178,7 +178,9 @@ def ledger_rows(
     return line_rows.unionByName(subtotal_rows).unionByName(summary_rows)
 
 
-def general_spine(tables: LedgerTables, scope: Scope, bank: bool = False, restrict: bool = True):
+def general_spine(
+    tables: LedgerTables, scope: Scope, bank: bool = False, restrict: bool = True, extra_columns: tuple[str, ...] = ()
+):
     """Inputs of the general ledger.
 
     Returns the clean inputs, the account spine (opening accounts of
@@ -187,9 +189,11 @@ def general_spine(tables: LedgerTables, scope: Scope, bank: bool = False, restri
     account, name and opening. Both lookups come
     from the opening file, a bounded dimension, and are broadcast.
     """
-    inputs = general_inputs(tables, scope, bank)
+    inputs = general_inputs(tables, scope, bank, extra_columns)
     opening = opening_by_account(inputs.opening).select(*K, "account", "name", F.col("open_balance").alias("opening"))
-    lookup = counterparty_lookup(inputs.opening).select(*K, "offset_account", "counter_account")
+    lookup = counterparty_lookup(inputs.opening).select(
+        *K, "offset_account", "counter_account", "counter_group_name", "counter_account_name"
+    )
     lines = inputs.lines.join(tables.dim(lookup, "opening_balances"), [*K, "offset_account"], "left").join(
         tables.dim(opening, "opening_balances"), [*K, "account"], "inner"
     )
@@ -197,19 +201,31 @@ def general_spine(tables: LedgerTables, scope: Scope, bank: bool = False, restri
     return inputs, spine, lines
 
 
+def general_ledger_rows(
+    tables: LedgerTables,
+    scope: Scope = Scope(),
+    bank: bool = False,
+    extra_values: dict[str, F.Column] | None = None,
+    extra_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """General-ledger rows with ``extra_values`` (string expressions over the line's
+    columns, ``extra_columns`` included) filled on line rows and null elsewhere."""
+    inputs, spine, lines = general_spine(tables, scope, bank, restrict=False, extra_columns=extra_columns)
+    values = {
+        "label": F.coalesce(F.col("text"), F.col("reference"), F.col("name")),
+        "counter_account": F.col("counter_account"),
+        **(extra_values or {}),
+    }
+    return ledger_rows(spine, lines, "account", scope, True, values, tables, all_lines=inputs.lines)
+
+
 def general_ledger(tables: LedgerTables, scope: Scope = Scope(), bank: bool = False) -> DataFrame:
     """Ledger of every spine account per company and year (bank accounts only when ``bank``).
 
     In bank mode the counterparty lookup holds only bank opening rows, so a
     counterpart outside the bank accounts shows a null counter account.
     """
-    inputs, spine, lines = general_spine(tables, scope, bank, restrict=False)
-    values = {
-        "label": F.coalesce(F.col("text"), F.col("reference"), F.col("name")),
-        "counter_account": F.col("counter_account"),
-    }
-    rows = ledger_rows(spine, lines, "account", scope, True, values, tables, all_lines=inputs.lines)
-    return rows.select(*GENERAL_COLUMNS)
+    return general_ledger_rows(tables, scope, bank).select(*GENERAL_COLUMNS)
 
 
 def partner_inputs(tables: LedgerTables, scope: Scope, partner_type: str):

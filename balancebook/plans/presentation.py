@@ -173,22 +173,32 @@ LAYOUTS = {
 def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
     """General ledger rows as printed: text dates and amounts, captions, French headers.
 
-    Typed report rows are joined back to the printable attributes of their
-    line (group account, statutory names, entry fields) by ``line_seq``.
+    The printable attributes of each line (group account, names, entry
+    fields) travel with the line through the ledger's single pass; account
+    names come from the bounded opening dimension.
     """
-    from balancebook.plans.ledgers import general_ledger
+    from balancebook.plans.ledgers import general_ledger_rows
     from balancebook.sources.scans import scan_gl_opening
 
-    gl = general_ledger(tables, scope)
-    jl = tables.journal_lines.select(
-        "line_seq", "company_name", "fiscal_year", "group_account", "group_account_name", "doc_type",
-        "doc_type_name", "reference", "offset_account", "entry_date", "entry_time", "user_id",
-    )
+    extra_columns = ("company_name", "fiscal_year", "group_account_name", "entry_date", "entry_time", "user_id")
+    as_text = {
+        "company_name": F.col("company_name"),
+        "fiscal_year": F.col("fiscal_year").cast("string"),
+        "group_account": F.col("group_account"),
+        "group_account_name": F.col("group_account_name"),
+        "doc_type": F.col("doc_type"),
+        "doc_type_name": F.col("doc_type_name"),
+        "reference": F.col("reference"),
+        "offset_account": F.col("offset_account"),
+        "counter_group_name": F.col("counter_group_name"),
+        "counter_account_name": F.col("counter_account_name"),
+        "entry_date": F.date_format("entry_date", "yyyy-MM-dd"),
+        "entry_time": F.col("entry_time"),
+        "user_id": F.col("user_id"),
+    }
+    gl = general_ledger_rows(tables, scope, extra_values=as_text, extra_columns=extra_columns)
     opening = scan_gl_opening(tables.opening_balances, scope)
     names = opening.groupBy(*K, "account").agg(F.min_by("account_name", "line_seq").alias("account_name"))
-    counter_names = opening.groupBy(*K, F.col("account").alias("counter_account")).agg(
-        F.min_by("account_name", "line_seq").alias("counter_account_name")
-    )
     year = F.col("report_year")
     label = (
         F.when(F.col("row_kind") == "opening", F.concat(F.lit("REPORT AU "), day_text(scope.start(year))))
@@ -200,40 +210,38 @@ def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
         .when(F.col("row_kind") == "total", F.lit("TOTAL"))
         .otherwise(day_text(F.col("posting_date")))
     )
+    kind_cell = (
+        F.when(F.col("row_kind") == "subtotal", french_month(F.col("month")))
+        .when(F.col("row_kind") == "closing", F.lit("SOLDE"))
+        .otherwise(F.col("doc_type"))
+    )
     rounded = (F.col("row_kind") == "opening") | ((F.col("row_kind") == "closing") & (F.col("row_no") == 3))
-    printed = (
-        gl.join(jl, "line_seq", "left")
-        .join(tables.dim(names, "opening_balances"), [*K, "account"], "left")
-        .join(tables.dim(counter_names, "opening_balances"), [*K, "counter_account"], "left")
-        .select(
-            *K,
-            "account",
-            "account_name",
-            "row_no",
-            "row_kind",
-            date_cell.alias("posting_date"),
-            F.when(F.col("row_kind") == "subtotal", french_month(F.col("month")))
-            .when(F.col("row_kind") == "closing", F.lit("SOLDE"))
-            .otherwise(F.col("doc_type"))
-            .alias("doc_type"),
-            "company_name",
-            "fiscal_year",
-            "group_account",
-            "group_account_name",
-            "document_no",
-            "doc_type_name",
-            label.alias("label"),
-            "reference",
-            format_amount(F.col("debit")).alias("debit"),
-            format_amount(F.col("credit")).alias("credit"),
-            format_general_balance(F.col("balance"), rounded).alias("balance"),
-            "offset_account",
-            "counter_account",
-            "counter_account_name",
-            F.date_format("entry_date", "yyyy-MM-dd").alias("entry_date"),
-            "entry_time",
-            "user_id",
-        )
+    printed = gl.join(tables.dim(names, "opening_balances"), [*K, "account"], "left").select(
+        *K,
+        "account",
+        "account_name",
+        "row_no",
+        "row_kind",
+        date_cell.alias("posting_date"),
+        kind_cell.alias("doc_type"),
+        "company_name",
+        "fiscal_year",
+        "group_account",
+        "group_account_name",
+        "document_no",
+        "doc_type_name",
+        label.alias("label"),
+        "reference",
+        format_amount(F.col("debit")).alias("debit"),
+        format_amount(F.col("credit")).alias("credit"),
+        format_general_balance(F.col("balance"), rounded).alias("balance"),
+        "offset_account",
+        "counter_group_name",
+        "counter_account",
+        "counter_account_name",
+        "entry_date",
+        "entry_time",
+        "user_id",
     )
     return present_columns(printed)
 

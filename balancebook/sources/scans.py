@@ -46,13 +46,14 @@ def select_columns(df: DataFrame, columns: list[str] = JOURNAL_LINE_COLUMNS, kee
     return df.select(*keep, *columns)
 
 
-def scan_gl_postings(journal_lines: DataFrame, scope: Scope = Scope()) -> DataFrame:
+def scan_gl_postings(journal_lines: DataFrame, scope: Scope = Scope(), extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """General journal lines that reach the general reports.
 
     Kept: the company cell equals the company folder, the posting date lies in
     the scope's months of the folder year, and the statutory account is set.
     Amounts are whole units (null as 0, truncated toward zero); '' texts and
-    references become null; the '#N/A' type name becomes ''.
+    references become null; the '#N/A' type name becomes ''. ``extra_columns``
+    are passed through as stored (for printed reports).
     """
     jl = scope.narrow(journal_lines)
     return jl.where(filed_under_own_company() & in_period(scope) & F.col("account").isNotNull()).select(
@@ -69,6 +70,7 @@ def scan_gl_postings(journal_lines: DataFrame, scope: Scope = Scope()) -> DataFr
         "doc_type",
         not_available_to_empty(F.col("doc_type_name")).alias("doc_type_name"),
         "offset_account",
+        *extra_columns,
     )
 
 
