@@ -165,14 +165,41 @@ def landed_rows(raw: DataFrame) -> DataFrame:
     return numbered.select(*LANDED_TABLE_COLUMNS)
 
 
-def write_landing(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+class UnparsableCells(ValueError):
+    """Raised by a strict landing when some typed cells do not parse."""
+
+
+def mistyped_cells(raw: DataFrame) -> DataFrame:
+    """Per file and typed column, the count of non-blank cells that do not parse (only counts above 0)."""
+    typed = typed_cells()
+    cells = raw.select(
+        "source_file", *[F.col(x).alias(f"__raw_{x}") for x in TYPED_COLUMNS], *[typed[x].alias(x) for x in TYPED_COLUMNS]
+    )
+    counts = cells.groupBy("source_file").agg(
+        *[
+            F.count_if(F.col(f"__raw_{x}").isNotNull() & (trim_all(F.col(f"__raw_{x}")) != "") & F.col(x).isNull()).alias(x)
+            for x in TYPED_COLUMNS
+        ]
+    )
+    pairs = F.array(*[F.struct(F.lit(x).alias("column"), F.col(x).alias("bad_cells")) for x in TYPED_COLUMNS])
+    return counts.select("source_file", F.inline(pairs)).where(F.col("bad_cells") > 0)
+
+
+def write_landing(raw: DataFrame, table_path: str, quarantine_path: str, strict: bool = False) -> DataFrame:
     """Land uploads: typed rows partitioned by company and year, misfiled rows set aside.
 
     Partitions are overwritten dynamically, so a rerun over the same uploads
-    rewrites the same partitions and lands each file once. Returns the
-    landed table as read back.
+    rewrites the same partitions and lands each file once. By default a cell
+    that does not parse is landed as null (and reported by the audit); with
+    ``strict`` the landing stops before writing anything. Returns the landed
+    table as read back.
     """
     spark = raw.sparkSession
+    if strict:
+        bad = mistyped_cells(raw).limit(20).collect()
+        if bad:
+            listed = "; ".join(f"{r.source_file} {r.column}: {r.bad_cells}" for r in bad)
+            raise UnparsableCells(f"cells that do not parse: {listed}")
     rows = landed_rows(raw)
     (
         rows.write.mode("overwrite")

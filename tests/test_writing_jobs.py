@@ -57,6 +57,14 @@ def test_batch_landing_is_idempotent(spark, scratch):
     assert sorted(r.line_seq for r in first) == [1, 2, 3, 4]
 
 
+def test_strict_landing_refuses_unparsable_cells(spark, scratch):
+    raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA)
+    with pytest.raises(ingest.UnparsableCells, match="upload_b.xlsx"):
+        ingest.write_landing(raw, f"{scratch}/t", f"{scratch}/q", strict=True)
+    clean = raw.where(~F.col("source_file").endswith("upload_b.xlsx"))
+    assert ingest.write_landing(clean, f"{scratch}/t2", f"{scratch}/q2", strict=True).count() == 3
+
+
 def test_stream_restart_and_redelivery_land_each_file_once(spark, scratch):
     raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA)
     paths = LandingPaths(f"{scratch}/in", f"{scratch}/t", f"{scratch}/q", f"{scratch}/a", f"{scratch}/c")
