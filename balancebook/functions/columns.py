@@ -20,7 +20,7 @@ NOT_AVAILABLE = "#N/A"
 
 def zero() -> Column:
     """Decimal zero of the money type."""
-    return F.lit(0).cast(MONEY)
+    return F.expr("CAST(0 AS DECIMAL(18,2))")
 
 
 def money(c: Column) -> Column:

@@ -135,18 +135,25 @@ def section_totals(closing: DataFrame) -> DataFrame:
     """Exactly three rows per K: 'bilan', 'gestion' and 'all', zeros for an empty section.
 
     One aggregate per K with conditional sums, then the three sections are
-    unpivoted, so no join is needed to show empty sections.
+    unpivoted, so no join is needed to show empty sections. The 24 sums are
+    written as SQL expressions, which Spark builds in one call each.
     """
-    section = trial_balance_section(F.col("account"))
-    aggs = []
-    for s in SECTIONS:
-        cond = F.lit(True) if s == "all" else section == s
-        aggs += [sum_money(F.when(cond, F.col(m)).otherwise(zero())).alias(f"{s}__{m}") for m in MEASURES]
+    conditions = {
+        "bilan": "substring(account, 1, 1) NOT IN ('6', '7', '8')",
+        "gestion": "substring(account, 1, 1) IN ('6', '7', '8')",
+        "all": "true",
+    }
+    aggs = [
+        F.expr(f"CAST(coalesce(sum(CASE WHEN {cond} THEN {m} ELSE 0 END), 0) AS decimal(18,2)) AS `{s}__{m}`")
+        for s, cond in conditions.items()
+        for m in MEASURES
+    ]
     per_k = closing.groupBy(*K).agg(*aggs)
-    rows = F.array(
-        *[F.struct(F.lit(s).alias("section"), *[F.col(f"{s}__{m}").alias(m) for m in MEASURES]) for s in SECTIONS]
+    structs = ", ".join(
+        "named_struct('section', '{s}', {fields})".format(s=s, fields=", ".join(f"'{m}', `{s}__{m}`" for m in MEASURES))
+        for s in SECTIONS
     )
-    return per_k.select(*K, F.inline(rows))
+    return per_k.select(*K, F.expr(f"inline(array({structs}))"))
 
 
 def dedupe_keep_first(gl_opening: DataFrame) -> DataFrame:
