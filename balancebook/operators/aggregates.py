@@ -19,7 +19,6 @@ from balancebook.functions.columns import (
     money,
     positive_part,
     sum_money,
-    trial_balance_section,
 )
 from balancebook.scope import K, UNMAPPED_ACCOUNT
 
@@ -219,11 +218,3 @@ def monthly_running(monthly: DataFrame, group: list[str]) -> DataFrame:
         .withColumn("cum_n", F.sum("n").over(upto))
         .withColumn("cum_net", money(F.sum("net").over(upto)))
     )
-
-
-def line_sides(amount: F.Column) -> list[F.Column]:
-    return [debit_part(amount).alias("debit"), credit_part(amount).alias("credit")]
-
-
-def zero_money() -> F.Column:
-    return zero()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancebook.functions.columns import account_class, account_prefix
-from balancebook.operators.aggregates import dedupe_keep_first, movement_sums, partner_spine
+from balancebook.operators.aggregates import dedupe_keep_first
 from balancebook.scope import K, UNMAPPED_ACCOUNT
 from balancebook.sources.tables import LedgerTables
 
@@ -126,20 +126,3 @@ def lookup_company(journal_lines: DataFrame, companies: DataFrame, tables: Ledge
         "company_code", F.coalesce(F.col("company_name"), F.lit("Unknown")).alias("company_name")
     )
 
-
-__all__ = [
-    "active_k",
-    "spine_accounts",
-    "join_account_spine",
-    "join_account_pairs",
-    "pair_spine",
-    "null_safe_left",
-    "enrich_counterparty",
-    "counterparty_lookup",
-    "restrict_to_accounts",
-    "join_active_partners",
-    "label_prefixes",
-    "lookup_company",
-    "partner_spine",
-    "movement_sums",
-]

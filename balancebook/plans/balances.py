@@ -25,7 +25,7 @@ from balancebook.operators.aggregates import (
     with_closing,
     movement_sums,
 )
-from balancebook.operators.joins import active_k, null_safe_left, restrict_to_accounts
+from balancebook.operators.joins import active_k, restrict_to_accounts
 from balancebook.scope import K, UNMAPPED_ACCOUNT, Scope
 from balancebook.sources.scans import (
     scan_account_set,

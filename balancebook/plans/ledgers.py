@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from balancebook.functions.columns import credit_part, debit_part, money, sum_money, zero
 from balancebook.operators.aggregates import monthly_running, opening_by_account, partner_spine
 from balancebook.operators.joins import active_k, counterparty_lookup
-from balancebook.operators.materialize import materialized
-from balancebook.operators.ordering import running_totals, running_totals_with_chunks
+from balancebook.operators.ordering import running_totals_with_chunks
 from balancebook.plans.balances import general_inputs
 from balancebook.scope import K, Scope
 from balancebook.sources.scans import scan_partner_opening, scan_partner_postings

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from balancebook.scope import K, Scope
 from balancebook.sources.tables import LedgerTables
 
-MANIFEST_COLUMNS = ["report", "company_code", "report_year", "row_count", "status", "path"]
-
-
 def report_builders(scope: Scope = Scope()) -> dict[str, Callable[[LedgerTables], DataFrame]]:
     """The reports an export covers, each a function of the tables."""
     from balancebook.plans import balances, ledgers, partners, vouchers

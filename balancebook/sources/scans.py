@@ -140,8 +140,3 @@ def scan_account_set(bank_codes: DataFrame) -> DataFrame:
     """Distinct trimmed codes of a one-code-per-line list, blank lines dropped."""
     trimmed = bank_codes.select(trim_all(F.col("account")).alias("account"))
     return trimmed.where(F.col("account") != "").distinct()
-
-
-def postings_k(lines: DataFrame) -> DataFrame:
-    """Company-years having at least one line."""
-    return lines.select(*K).distinct()
