@@ -53,3 +53,14 @@ def test_journal_scan_reads_only_needed_columns(spark):
             schema = line.split("ReadSchema:")[1]
             for unused in ("user_id", "entry_time", "company_name", "text"):
                 assert unused not in schema
+
+
+def test_reports_without_broadcast_hints_agree(spark):
+    """Above the size bound no dimension is hinted for broadcast; the shuffle-join plan gives the same rows."""
+    folder = tables_dir("sf0.001")
+    hinted = LedgerTables(spark, folder)
+    unhinted = LedgerTables(spark, folder, broadcast_max_rows=0)
+    assert not unhinted.bounded("opening_balances")
+    for name in ("general_ledger", "trial_balance", "vendor_ledger", "bank_trial_balance"):
+        a, b = REPORTS[name](hinted), REPORTS[name](unhinted)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
