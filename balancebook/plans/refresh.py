@@ -46,7 +46,13 @@ def changed_targets(listings: DataFrame) -> DataFrame:
 
 
 def narrowed_tables(tables: LedgerTables, targets: DataFrame) -> LedgerTables:
-    keys = F.broadcast(targets)
+    """The tables restricted to ``targets`` by left-semi joins on company and year.
+
+    The targets are not hinted for broadcast (their size is not checked);
+    AQE broadcasts them at run time when small, and on tables partitioned by
+    company and year the semi-join prunes partitions dynamically.
+    """
+    keys = targets
     return LedgerTables.from_frames(
         tables.spark,
         journal_lines=tables.journal_lines.join(keys, K, "left_semi"),
@@ -85,7 +91,7 @@ def refresh_trial_balance(tables: LedgerTables, store_path: str, targets: DataFr
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.dropTempView(view)
     stored = read_store(spark, store_path)
-    return stored.join(F.broadcast(targets), K, "left_semi").select(*K, *STORE_COLUMNS)
+    return stored.join(targets, K, "left_semi").select(*K, *STORE_COLUMNS)
 
 
 def read_store(spark, store_path: str) -> DataFrame:

@@ -64,7 +64,6 @@ def export_reports(
     builders = report_builders(scope)
     names = reports or list(builders)
     universe = company_years(tables, scope)
-    universe = tables.dim(universe, "opening_balances")
     entries = []
     for name in names:
         path = f"{out_dir}/{name}"
