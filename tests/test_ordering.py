@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -46,3 +48,24 @@ def test_running_totals_survive_repartitioning(spark):
     a = running_totals(df, ["k", "y"], ["day", "seq"], {"run": F.col("amount")}, ["k"], 3).select("seq", "run")
     b = running_totals(df.repartition(13), ["k", "y"], ["day", "seq"], {"run": F.col("amount")}, ["k"], 3).select("seq", "run")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+_row = st.tuples(
+    st.sampled_from(["HOT", "HOT", "HOT", "a", None]),
+    st.integers(min_value=1, max_value=4),
+    st.integers(min_value=-500, max_value=500),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_row, min_size=1, max_size=60), st.integers(min_value=0, max_value=3), st.randoms(use_true_random=False))
+def test_running_totals_property(spark, rows, chunk_bits, rnd):
+    seqs = rnd.sample(range(1000), len(rows))
+    data = [(k, 2024, day, seq, Decimal(amount)) for (k, day, amount), seq in zip(rows, seqs)]
+    df = spark.createDataFrame(data, "k string, y int, day int, seq long, amount decimal(18,2)")
+    got = running_totals(df, ["k", "y"], ["day", "seq"], {"run": F.col("amount")}, ["k"], chunk_bits)
+    expected = {}
+    for k, _, day, seq, amount in sorted(data, key=lambda r: (str(r[0]), r[2], r[3])):
+        expected[seq] = expected.get(("acc", k), Decimal(0)) + amount
+        expected[("acc", k)] = expected[seq]
+    assert {r.seq: r.run for r in got.select("seq", "run").collect()} == {s: v for s, v in expected.items() if not isinstance(s, tuple)}
