@@ -50,46 +50,58 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def scan_gl_postings(spark, root, m1=1, m2=12) -> DataFrame:
+    """Clean general journal lines of months m1..m2 (own company folder, dated in the folder
+    year, account set), with whole-unit amounts."""
     return scans.scan_gl_postings(_t(spark, root).journal_lines, _scope(m1, m2))
 
 
 def scan_partner_postings(spark, root, m1=1, m2=12) -> DataFrame:
+    """Clean vendor and customer lines of months m1..m2 with a partner; amounts keep their cents."""
     return scans.scan_partner_postings(_t(spark, root).partner_lines, _scope(m1, m2))
 
 
 def scan_gl_opening(spark, root) -> DataFrame:
+    """Opening rows with null sides as 0 and null accounts as the unmapped bucket."""
     return scans.scan_gl_opening(_t(spark, root).opening_balances)
 
 
 def scan_partner_opening(spark, root) -> DataFrame:
+    """Partner opening rows, repeats kept, null totals as 0."""
     return scans.scan_partner_opening(_t(spark, root).partner_openings)
 
 
 def scan_chart_of_accounts(spark, root) -> DataFrame:
+    """Chart code to name, the latest row of a repeated code winning."""
     return scans.scan_chart_of_accounts(_t(spark, root).account_chart)
 
 
 def scan_account_set(spark, root) -> DataFrame:
+    """The bank account set: distinct trimmed codes of the bank list."""
     return scans.scan_account_set(_t(spark, root).bank_codes)
 
 
 def filter_period(spark, root, m1=1, m2=12) -> DataFrame:
+    """Journal lines dated within months m1..m2 of their folder year."""
     return filters.filter_period(_t(spark, root).journal_lines, _scope(m1, m2))
 
 
 def filter_company(spark, root) -> DataFrame:
+    """Every journal line with its folder company and whether its company cell agrees."""
     return filters.filter_company(_t(spark, root).journal_lines)
 
 
 def filter_mapped(spark, root) -> DataFrame:
+    """Journal lines whose account is set and is not the unmapped bucket."""
     return filters.filter_mapped(_t(spark, root).journal_lines)
 
 
 def filter_document(spark, root, documents: DataFrame | None = None) -> DataFrame:
+    """Year lines of the requested documents (all documents by default), null accounts kept."""
     return filters.filter_document(_t(spark, root).journal_lines, documents)
 
 
 def clean_values(spark, root) -> DataFrame:
+    """Cell clean-up of every journal line: '' texts to null, null amounts to 0, '#N/A' type names to ''."""
     jl = _t(spark, root).journal_lines
     return jl.select(
         "line_seq",
@@ -101,18 +113,26 @@ def clean_values(spark, root) -> DataFrame:
 
 
 def split_debit_credit(spark, root) -> DataFrame:
+    """Each clean line's amount as a debit and a credit magnitude."""
     lines = scans.scan_gl_postings(_t(spark, root).journal_lines)
-    return lines.select("line_seq", "amount", debit_part(F.col("amount")).alias("debit"), credit_part(F.col("amount")).alias("credit"))
+    return lines.select(
+        "line_seq", "amount", debit_part(F.col("amount")).alias("debit"), credit_part(F.col("amount")).alias("credit")
+    )
 
 
 def split_balance_side(spark, root) -> DataFrame:
+    """Each partner opening total as a debit or a credit magnitude."""
     return partners.split_balance_side(_t(spark, root))
 
 
 def classify_accounts(spark, root) -> DataFrame:
+    """Class, prefix and both section rules of every account in lines or openings."""
     t = _t(spark, root)
     accounts = (
-        t.journal_lines.select("account").unionByName(t.opening_balances.select("account")).where(F.col("account").isNotNull()).distinct()
+        t.journal_lines.select("account")
+        .unionByName(t.opening_balances.select("account"))
+        .where(F.col("account").isNotNull())
+        .distinct()
     )
     a = F.col("account")
     return accounts.select(
@@ -125,6 +145,7 @@ def classify_accounts(spark, root) -> DataFrame:
 
 
 def lookup_company(spark, root) -> DataFrame:
+    """Company name of each company code on the lines, 'Unknown' when not listed."""
     t = _t(spark, root)
     return joins.lookup_company(t.journal_lines, t.companies, t)
 
@@ -133,15 +154,18 @@ def lookup_company(spark, root) -> DataFrame:
 
 
 def distinct_masters(spark, root) -> DataFrame:
+    """Distinct accounts, account pairs and partner entries of the opening files."""
     t = _t(spark, root)
     return agg.distinct_masters(scans.scan_gl_opening(t.opening_balances), scans.scan_partner_opening(t.partner_openings))
 
 
 def dedupe_keep_first(spark, root) -> DataFrame:
+    """First opening row per group account of each company-year."""
     return agg.dedupe_keep_first(scans.scan_gl_opening(_t(spark, root).opening_balances))
 
 
 def enrich_counterparty(spark, root) -> DataFrame:
+    """Each clean line's offset group account resolved to its name and statutory account."""
     t = _t(spark, root)
     lines = scans.scan_gl_postings(t.journal_lines)
     opening = scans.scan_gl_opening(t.opening_balances)
@@ -151,6 +175,7 @@ def enrich_counterparty(spark, root) -> DataFrame:
 
 
 def restrict_to_bank(spark, root) -> DataFrame:
+    """Clean lines and opening rows on bank accounts."""
     t = _t(spark, root)
     bank_set = scans.scan_account_set(t.bank_codes)
     lines = joins.restrict_to_accounts(scans.scan_gl_postings(t.journal_lines), bank_set, t)
@@ -167,26 +192,31 @@ def restrict_to_bank(spark, root) -> DataFrame:
 
 
 def join_account_spine(spark, root, m1=1, m2=12) -> DataFrame:
+    """Opening accounts of company-years with lines, with their clean-line counts."""
     t = _t(spark, root)
     lines = scans.scan_gl_postings(t.journal_lines, _scope(m1, m2))
     return joins.join_account_spine(scans.scan_gl_opening(t.opening_balances), lines)
 
 
 def join_account_pairs(spark, root, m1=1, m2=12) -> DataFrame:
+    """Opening (account, group account) pairs with their line counts, null matching null."""
     t = _t(spark, root)
     lines = scans.scan_gl_postings(t.journal_lines, _scope(m1, m2))
     return joins.join_account_pairs(scans.scan_gl_opening(t.opening_balances), lines)
 
 
 def join_partner_spine(spark, root) -> DataFrame:
+    """One master row per opening-file partner with the total of its distinct rows."""
     return partners.join_partner_spine(_t(spark, root))
 
 
 def join_active_partners(spark, root, m1=1, m2=12) -> DataFrame:
+    """Spine partners with lines in the period, with their line counts."""
     return partners.active_partners(_t(spark, root), _scope(m1, m2))
 
 
 def label_prefixes(spark, root, m1=1, m2=12) -> DataFrame:
+    """'<code>-<name>' labels of the classes and 2-character prefixes of each spine."""
     t = _t(spark, root)
     lines = scans.scan_gl_postings(t.journal_lines, _scope(m1, m2))
     spine = joins.spine_accounts(scans.scan_gl_opening(t.opening_balances), lines)
@@ -197,58 +227,71 @@ def label_prefixes(spark, root, m1=1, m2=12) -> DataFrame:
 
 
 def opening_by_account(spark, root) -> DataFrame:
+    """Opening debit, credit and balance per account; classes 6-8 open at zero."""
     out = agg.opening_by_account(scans.scan_gl_opening(_t(spark, root).opening_balances))
     return out.select(*K, "account", "name", "open_debit", "open_credit", "open_balance")
 
 
 def period_movements(spark, root, m1=1, m2=12) -> DataFrame:
+    """Debit and credit movement sums per account over clean lines of months m1..m2."""
     lines = scans.scan_gl_postings(_t(spark, root).journal_lines, _scope(m1, m2))
     return agg.period_movements(lines).select(*K, "account", F.col("n_lines").cast("bigint"), "move_debit", "move_credit")
 
 
 def closing_balances(spark, root, m1=1, m2=12) -> DataFrame:
+    """The eight trial-balance measures per spine account."""
     return balances.closing_balances(_t(spark, root), _scope(m1, m2))
 
 
 def prefix_rollup(spark, root, m1=1, m2=12) -> DataFrame:
+    """Measure sums by 2-character prefix and by class."""
     return agg.prefix_rollup(balances.closing_balances(_t(spark, root), _scope(m1, m2)))
 
 
 def section_totals(spark, root, m1=1, m2=12) -> DataFrame:
+    """Balance-sheet, profit-and-loss and grand totals, always three rows per company-year."""
     return agg.section_totals(balances.closing_balances(_t(spark, root), _scope(m1, m2)))
 
 
 def monthly_subtotals(spark, root, m1=1, m2=12) -> DataFrame:
+    """Per spine account and month with lines: debit, credit and month-end balance."""
     return ledgers.monthly_subtotals(_t(spark, root), _scope(m1, m2))
 
 
 def ledger_totals(spark, root, m1=1, m2=12) -> DataFrame:
+    """Per spine account: line count, debit and credit sums and final balance."""
     return ledgers.ledger_totals(_t(spark, root), _scope(m1, m2))
 
 
 def running_balance(spark, root, m1=1, m2=12) -> DataFrame:
+    """Balance after each clean line of every spine account."""
     return ledgers.running_balance(_t(spark, root), _scope(m1, m2))
 
 
 def order_postings(spark, root, m1=1, m2=12) -> DataFrame:
+    """Position of each clean line within its account, by date then line_seq."""
     lines = scans.scan_gl_postings(_t(spark, root).journal_lines, _scope(m1, m2))
     ranked = positions(lines.select("line_seq", *K, "account", "posting_date"), [*K, "account"], ["posting_date", "line_seq"], "line_no")
     return ranked.select("line_seq", *K, "account", F.col("line_no").cast("bigint"))
 
 
 def order_accounts(spark, root, m1=1, m2=12) -> DataFrame:
+    """Report order of spine accounts and of detail pairs."""
     return balances.order_accounts(balances.general_inputs(_t(spark, root), _scope(m1, m2)))
 
 
 def interleave_subtotals(spark, root, m1=1, m2=12) -> DataFrame:
+    """Report position of every trial-balance row."""
     return balances.trial_balance(_t(spark, root), _scope(m1, m2)).select(*K, "row_kind", "code", "row_no")
 
 
 def carry_forward_balances(spark, root, m1=1) -> DataFrame:
+    """Opening at month m1: the year opening plus the earlier months' amounts."""
     return reconcile.carry_forward_balances(_t(spark, root), m1)
 
 
 def unreported_postings(spark, root) -> DataFrame:
+    """Journal lines no general report shows, with the reason."""
     return reconcile.unreported_postings(_t(spark, root))
 
 
@@ -256,58 +299,72 @@ def unreported_postings(spark, root) -> DataFrame:
 
 
 def trial_balance(spark, root, m1=1, m2=12) -> DataFrame:
+    """Trial balance per company and year with prefix, class, section and total rows."""
     return balances.trial_balance(_t(spark, root), _scope(m1, m2))
 
 
 def bank_trial_balance(spark, root, m1=1, m2=12) -> DataFrame:
+    """Trial balance of bank accounts only."""
     return balances.trial_balance(_t(spark, root), _scope(m1, m2), bank=True)
 
 
 def trial_balance_detail(spark, root, m1=1, m2=12) -> DataFrame:
+    """Measures per opening (account, group account) pair with the signed balance."""
     return balances.trial_balance_detail(_t(spark, root), _scope(m1, m2))
 
 
 def general_ledger(spark, root, m1=1, m2=12) -> DataFrame:
+    """Ledger of every spine account: opening, lines with running balance, monthly subtotals, total, closing."""
     return ledgers.general_ledger(_t(spark, root), _scope(m1, m2))
 
 
 def bank_ledger(spark, root, m1=1, m2=12) -> DataFrame:
+    """General ledger of bank accounts, counterparties resolved among bank accounts only."""
     return ledgers.general_ledger(_t(spark, root), _scope(m1, m2), bank=True)
 
 
 def vendor_ledger(spark, root, m1=1, m2=12) -> DataFrame:
+    """Ledger of each vendor with lines in the period."""
     return ledgers.partner_ledger(_t(spark, root), "vendor", _scope(m1, m2))
 
 
 def customer_ledger(spark, root, m1=1, m2=12) -> DataFrame:
+    """Ledger of each customer with lines in the period."""
     return ledgers.partner_ledger(_t(spark, root), "customer", _scope(m1, m2))
 
 
 def vendor_balance(spark, root, m1=1, m2=12) -> DataFrame:
+    """Vendor trial balance with one total row per company-year."""
     return partners.partner_balance(_t(spark, root), "vendor", _scope(m1, m2))
 
 
 def customer_balance(spark, root, m1=1, m2=12) -> DataFrame:
+    """Customer trial balance with one total row per company-year."""
     return partners.partner_balance(_t(spark, root), "customer", _scope(m1, m2))
 
 
 def partner_totals(spark, root, m1=1, m2=12) -> DataFrame:
+    """Carry-forward totals of the partner balances per partner type and company-year."""
     return partners.partner_totals(_t(spark, root), _scope(m1, m2))
 
 
 def journal_voucher(spark, root) -> DataFrame:
+    """Voucher rows of every document: lines in order, then a total row, with header values."""
     return vouchers.journal_voucher(_t(spark, root).journal_lines)
 
 
 def voucher_totals(spark, root) -> DataFrame:
+    """Debit and credit totals and line count of every document over its year."""
     return vouchers.voucher_totals(_t(spark, root).journal_lines)
 
 
 def first_line_attributes(spark, root) -> DataFrame:
+    """Header values of each document from its first line, nulls kept."""
     return vouchers.first_line_attributes(_t(spark, root).journal_lines)
 
 
 def unbalanced_documents(spark, root) -> DataFrame:
+    """Documents whose exact debit and credit totals differ."""
     return vouchers.unbalanced_documents(_t(spark, root).journal_lines)
 
 
@@ -315,14 +372,17 @@ def unbalanced_documents(spark, root) -> DataFrame:
 
 
 def blank_zeros(spark, root, m1=1, m2=12) -> DataFrame:
+    """The trial balance as printed, zero opening, movement and cumulative cells blank."""
     return balances.blank_zeros(balances.trial_balance(_t(spark, root), _scope(m1, m2)))
 
 
 def format_amount(spark, root, m1=1, m2=12) -> DataFrame:
+    """Printed debit and credit cells of every general-ledger row."""
     return presentation.ledger_amount_texts(ledgers.general_ledger(_t(spark, root), _scope(m1, m2)))
 
 
 def format_balance(spark, root, m1=1, m2=12) -> DataFrame:
+    """Printed balance of every general, vendor and customer ledger row."""
     t, s = _t(spark, root), _scope(m1, m2)
     return presentation.ledger_balance_texts(
         ledgers.general_ledger(t, s), ledgers.partner_ledger(t, "vendor", s), ledgers.partner_ledger(t, "customer", s)
@@ -330,16 +390,19 @@ def format_balance(spark, root, m1=1, m2=12) -> DataFrame:
 
 
 def french_months(spark, root, m1=1, m2=12) -> DataFrame:
+    """French month name of each monthly subtotal row."""
     return presentation.month_names(ledgers.monthly_subtotals(_t(spark, root), _scope(m1, m2)))
 
 
 def format_dates(spark, root) -> DataFrame:
+    """Text forms of the dates of each clean line."""
     jl = _t(spark, root).journal_lines
     clean = jl.where(scans.filed_under_own_company() & scans.in_period(Scope()) & F.col("account").isNotNull())
     return presentation.date_texts(clean)
 
 
 def fallback_label(spark, root, m1=1, m2=12) -> DataFrame:
+    """Printed label of each spine line: text, else reference, else the account name."""
     t, s = _t(spark, root), _scope(m1, m2)
     _, spine, lines = ledgers.general_spine(t, s)
     in_spine = lines.join(t.dim(spine.select(*K, "account"), "opening_balances"), [*K, "account"], "left_semi")
@@ -347,6 +410,7 @@ def fallback_label(spark, root, m1=1, m2=12) -> DataFrame:
 
 
 def report_captions(spark, root, m1=1, m2=12) -> DataFrame:
+    """Heading, opening, closing and line-count captions of each general-ledger block."""
     t, s = _t(spark, root), _scope(m1, m2)
     totals = ledgers.ledger_totals(t, s)
     _, spine, _ = ledgers.general_spine(t, s)
@@ -354,6 +418,7 @@ def report_captions(spark, root, m1=1, m2=12) -> DataFrame:
 
 
 def stack_ledgers(spark, root, m1=1, m2=12) -> DataFrame:
+    """Start row of each general-ledger block on the consolidated bilan and gestion sheets."""
     t, s = _t(spark, root), _scope(m1, m2)
     _, spine, lines = ledgers.general_spine(t, s)
     in_spine = lines.join(t.dim(spine.select(*K, "account"), "opening_balances"), [*K, "account"], "left_semi")
@@ -386,40 +451,49 @@ def apply_layout(spark, root, m1=1, m2=12, layout: str = "CIV_LAYOUT") -> DataFr
 
 
 def normalize_codes(spark, root) -> DataFrame:
+    """Account codes and fiscal years of uploaded rows in canonical form."""
     return ingest.normalize_codes(_t(spark, root).raw_journal_rows)
 
 
 def parse_dates(spark, root) -> DataFrame:
+    """Posting dates, entry dates and entry times of uploaded rows parsed from spreadsheet text."""
     return ingest.parse_dates(_t(spark, root).raw_journal_rows)
 
 
 def conform_schema(spark, root) -> DataFrame:
+    """Uploaded rows with every typed cell converted, unparsable cells null."""
     return ingest.conform_schema(_t(spark, root).raw_journal_rows)
 
 
 def land_journal_extracts(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Land the uploads as a journal table partitioned by company and year; returns the landed rows."""
     out = out_dir or run_folder(spark, "landing")
     landed = ingest.write_landing(_t(spark, root).raw_journal_rows, f"{out}/journal_lines", f"{out}/quarantine")
     return landed.select(*ingest.LANDED_COLUMNS)
 
 
 def ingest_audit(spark, root) -> DataFrame:
+    """Unreadable uploads, missing columns and mistyped cells of the latest listing."""
     t = _t(spark, root)
     return ingest.ingest_audit(t.raw_journal_rows, t.file_listings)
 
 
 def union_extracts(spark, root) -> DataFrame:
+    """Landed journal lines plus the kept upload rows, duplicates kept."""
     t = _t(spark, root)
     return ingest.union_extracts(t.journal_lines, t.raw_journal_rows)
 
 
 def source_fingerprints(spark, root) -> DataFrame:
+    """Fingerprint of each input set (tree, company, year) at each listing."""
     return listings.source_fingerprints(_t(spark, root).file_listings)
 
 
 def changed_company_years(spark, root) -> DataFrame:
+    """Input sets whose files changed between the earliest and the latest listing."""
     return listings.changed_company_years(_t(spark, root).file_listings)
 
 
 def export_reports(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Write every report partitioned by company and year; returns the manifest of written outputs."""
     return export.export_reports(_t(spark, root), out_dir or run_folder(spark, "export"))
