@@ -28,8 +28,8 @@ def money(c: Column) -> Column:
 
 
 def path_segment(path: Column, n: int) -> Column:
-    """The ``n``-th (1-based) '/'-separated segment of a relative path."""
-    return F.element_at(F.split(path, "/"), n)
+    """The ``n``-th (1-based) '/'-separated segment of a relative path; null when the path is shorter."""
+    return F.try_element_at(F.split(path, "/"), F.lit(n))
 
 
 def folder_company(source_file: Column) -> Column:

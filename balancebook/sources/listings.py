@@ -27,12 +27,12 @@ def input_set_columns(path: Column) -> list[Column]:
     """
     tree = path_segment(path, 1)
     by_folder = tree.startswith("ALL_") | (tree == "NEW_EXTRACTS")
-    file_name = F.element_at(F.split(path, "/"), -1)
+    file_name = F.try_element_at(F.split(path, "/"), F.lit(-1))
     stem = F.regexp_replace(file_name, r"(?i)\.xlsx$", "")
     stem = F.regexp_replace(stem, r"\s+lot\d+$", "")
     words = F.split(F.trim(stem), r"\s+")
-    company = F.when(by_folder, path_segment(path, 2)).otherwise(F.element_at(words, -2))
-    year = F.when(by_folder, path_segment(path, 3)).otherwise(F.element_at(words, -1))
+    company = F.when(by_folder, path_segment(path, 2)).otherwise(F.try_element_at(words, F.lit(-2)))
+    year = F.when(by_folder, path_segment(path, 3)).otherwise(F.try_element_at(words, F.lit(-1)))
     return [tree.alias("tree"), company.alias("company_code"), year.try_cast("int").alias("report_year")]
 
 
