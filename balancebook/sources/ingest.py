@@ -64,7 +64,7 @@ def sheet_date(cell: Column) -> Column:
     return (
         F.when(t.rlike(DAY_FIRST_DATE), F.try_to_date(day_first_iso, "yyyy-MM-dd"))
         .when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
-        .when(t.rlike(SERIAL_DAY), F.date_add(F.lit(SERIAL_DATE_EPOCH).cast("date"), t.cast("int")))
+        .when(t.rlike(SERIAL_DAY), F.date_add(F.lit(SERIAL_DATE_EPOCH).cast("date"), t.try_cast("int")))
     )
 
 
@@ -74,7 +74,7 @@ def clock_time(cell: Column) -> Column:
     h = F.regexp_extract(t, CLOCK_TIME, 1)
     m = F.regexp_extract(t, CLOCK_TIME, 2)
     s = F.regexp_extract(t, CLOCK_TIME, 3)
-    valid = t.rlike(CLOCK_TIME) & (h.cast("int") <= 23) & (m.cast("int") <= 59) & (s.cast("int") <= 59)
+    valid = t.rlike(CLOCK_TIME) & (h.try_cast("int") <= 23) & (m.try_cast("int") <= 59) & (s.try_cast("int") <= 59)
     return F.when(valid, F.concat(F.lpad(h, 2, "0"), F.lit(":"), m, F.lit(":"), s))
 
 
