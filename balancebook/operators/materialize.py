@@ -33,4 +33,5 @@ def materialized(df: DataFrame) -> DataFrame:
         return df
     path = f"{folder.rstrip('/')}/balancebook-intermediate/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known: reading it back needs no pass over the file footers.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
