@@ -22,7 +22,7 @@ from balancebook.functions.formatting import (
     month_key,
     period_text,
 )
-from balancebook.scope import K, Scope
+from balancebook.scope import K, UNMAPPED_ACCOUNT, Scope
 
 # Rows between two account blocks on a consolidated ledger sheet, beyond the
 # block's own rows (heading, column headers and spacing).
@@ -178,7 +178,7 @@ def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
     names come from the bounded opening dimension.
     """
     from balancebook.plans.ledgers import general_ledger_rows
-    from balancebook.sources.scans import scan_gl_opening
+    from balancebook.sources.scans import scan_gl_opening, scan_gl_postings
 
     extra_columns = ("company_name", "fiscal_year", "group_account_name", "entry_date", "entry_time", "user_id")
     as_text = {
@@ -197,8 +197,29 @@ def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
         "user_id": F.col("user_id"),
     }
     gl = general_ledger_rows(tables, scope, extra_values=as_text, extra_columns=extra_columns)
-    opening = scan_gl_opening(tables.opening_balances, scope)
-    names = opening.groupBy(*K, "account").agg(F.min_by("account_name", "line_seq").alias("account_name"))
+    opening = scan_gl_opening(tables.opening_balances, scope).where(F.col("account") != UNMAPPED_ACCOUNT)
+    # Per account: its name and the group account its opening and closing rows show, that
+    # of the block's first line, or of the account's first opening row when it has no line.
+    first_line = (
+        scan_gl_postings(tables.journal_lines, scope)
+        .join(opening.select(*K, "account").distinct(), [*K, "account"], "left_semi")
+        .groupBy(*K, "account")
+        .agg(F.min_by("group_account", F.struct("posting_date", "line_seq")).alias("line_group_account"))
+    )
+    names = (
+        opening.groupBy(*K, "account")
+        .agg(
+            F.min_by("account_name", "line_seq").alias("account_name"),
+            F.min_by("group_account", "line_seq").alias("opening_group_account"),
+        )
+        .join(first_line, [*K, "account"], "left")
+        .select(
+            *K,
+            "account",
+            "account_name",
+            F.coalesce("line_group_account", "opening_group_account").alias("block_group_account"),
+        )
+    )
     year = F.col("report_year")
     label = (
         F.when(F.col("row_kind") == "opening", F.concat(F.lit("REPORT AU "), day_text(scope.start(year))))
@@ -226,7 +247,9 @@ def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
         kind_cell.alias("doc_type"),
         "company_name",
         "fiscal_year",
-        "group_account",
+        F.when(F.col("row_kind").isin("opening", "closing"), F.col("block_group_account"))
+        .otherwise(F.col("group_account"))
+        .alias("group_account"),
         "group_account_name",
         "document_no",
         "doc_type_name",
