@@ -141,3 +141,13 @@ def test_unreported_postings_explain_the_gap(golden):
     # with those two lines the trial balance's movements balance: 7,500 + 80 on each side
     total = [r for r in balances.trial_balance(golden).collect() if r.row_kind == "total"][0]
     assert int(total.move_debit) + 80 == int(total.move_credit) + 80 == 7580
+
+
+def test_carry_forward_adds_earlier_months(golden):
+    from balancebook.plans.reconcile import carry_forward_balances
+
+    rows = {r.account: r for r in carry_forward_balances(golden, first_month=2).collect()}
+    r = rows["411101"]
+    assert (int(r.year_opening), int(r.earlier), int(r.opening_at_start)) == (1500, -1500, 0)
+    same = {r.account: r for r in carry_forward_balances(golden, first_month=1).collect()}
+    assert all(v.year_opening == v.opening_at_start and int(v.earlier) == 0 for v in same.values())
