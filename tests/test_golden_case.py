@@ -151,3 +151,17 @@ def test_carry_forward_adds_earlier_months(golden):
     assert (int(r.year_opening), int(r.earlier), int(r.opening_at_start)) == (1500, -1500, 0)
     same = {r.account: r for r in carry_forward_balances(golden, first_month=1).collect()}
     assert all(v.year_opening == v.opening_at_start and int(v.earlier) == 0 for v in same.values())
+
+
+def test_consolidated_sheet_positions(golden):
+    from pyspark.sql import functions as F
+
+    sizes = ledgers.general_ledger(golden).groupBy("company_code", "report_year", "account").agg(F.count("*").alias("n_rows"))
+    rows = {(r.sheet, r.account): (r.n_rows, r.start_row) for r in presentation.stack_ledgers(sizes).collect()}
+    assert rows == {
+        ("bilan", "101000"): (3, 1),
+        ("bilan", "411101"): (8, 11),
+        ("bilan", "419100"): (3, 26),
+        ("bilan", "521001"): (5, 36),
+        ("gestion", "701100"): (7, 1),
+    }
