@@ -125,3 +125,20 @@ def test_export_reads_back_the_reports(spark, scratch):
     assert sorted(back.collect()) == sorted(tb.collect())
     empties = spark.read.parquet(f"{scratch}/export/manifest").where("status = 'empty'").collect()
     assert [(r.report, r.row_count) for r in empties] == [("vendor_balance", 0)]
+
+
+def test_audit_lists_unreadable_missing_and_mistyped(spark):
+    raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA).withColumn(
+        "reference", F.lit(None).cast("string")  # no upload has a Reference column here
+    )
+    listed_at = "2025-03-08 06:00:00"
+    paths = [r[1] for r in _raw_rows()] + ["NEW_EXTRACTS/C01/2024/corrupt_x.xlsx"]  # made-up corrupt upload
+    listings = spark.createDataFrame(
+        [(p, listed_at, 10, listed_at) for p in sorted(set(paths))], "path string, listed_at string, size_bytes long, modified_at string"
+    ).selectExpr("path", "cast(listed_at as timestamp) listed_at", "size_bytes", "cast(modified_at as timestamp) modified_at")
+    rows = {(r.source_file.split("/")[-1], r.issue, r.column): r.bad_cells for r in ingest.ingest_audit(raw, listings).collect()}
+    assert rows[("corrupt_x.xlsx", "unreadable", None)] is None
+    assert ("upload_a.xlsx", "missing_column", "reference") in rows
+    assert rows[("upload_b.xlsx", "mistyped", "posting_date")] == 1
+    assert rows[("upload_b.xlsx", "mistyped", "amount")] == 1
+    assert not any(k[0] == "upload_a.xlsx" and k[1] == "mistyped" for k in rows)
