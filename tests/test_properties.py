@@ -105,3 +105,26 @@ def test_month_range_reports_are_consistent(spark, folder):
         F.sum("move_debit").alias("move_debit"), F.sum("move_credit").alias("move_credit")
     )
     assert q1.exceptAll(in_spine).count() == 0
+
+
+def test_voucher_totals_agree_with_voucher_rows(spark, folder):
+    from balancebook.plans import vouchers
+
+    jl = LedgerTables(spark, folder).journal_lines
+    jv = vouchers.journal_voucher(jl)
+    doc = [*K, "document_no"]
+    totals = jv.where("row_kind = 'total'").select(*doc, F.col("row_no") - 1, "debit", "credit")
+    expected = vouchers.voucher_totals(jl).select(*doc, "n_lines", "debit", "credit")
+    assert totals.exceptAll(expected).count() == 0 and expected.exceptAll(totals).count() == 0
+    sums = jv.where("row_kind = 'line'").groupBy(*doc).agg(
+        F.sum("debit").alias("d"), F.sum("credit").alias("c"), F.count("*").alias("n")
+    )
+    e = expected.select(*[F.col(c).alias(f"e_{c}") for c in expected.columns])
+    cond = (sums["company_code"] == e["e_company_code"]) & (sums["report_year"] == e["e_report_year"]) & sums[
+        "document_no"
+    ].eqNullSafe(e["e_document_no"])
+    joined = sums.join(e, cond, "full_outer")
+    bad = joined.where(
+        ~F.col("d").eqNullSafe(F.col("e_debit")) | ~F.col("c").eqNullSafe(F.col("e_credit")) | ~F.col("n").eqNullSafe(F.col("e_n_lines"))
+    )
+    assert bad.count() == 0
