@@ -46,10 +46,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder: ``spark.checkpoint.dir``, set by whoever runs the session.
 
     Jobs that write tables (landing, export, refresh) put them under this
-    folder unless the caller names a path. It must be shared storage on a
-    cluster; it is never chosen here.
+    folder unless the caller names a path. Without a checkpoint folder the
+    session's table warehouse (``spark.sql.warehouse.dir``) is used; both are
+    shared storage on a cluster, and no folder is chosen here.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder or pass explicit paths")
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir or pass explicit paths")
     return path.rstrip("/")
