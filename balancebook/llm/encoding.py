@@ -15,7 +15,7 @@ from pathlib import Path
 
 import numpy as np
 
-KNOWN_WORDS = 1_200_000
+KNOWN_WORDS = 900_000
 BATCH_CHARS = 1_000_000
 # A blank belongs to the word after it; in a run of blanks all but the last stand alone.
 _WITH_BLANK = re.compile(r" ?[^ ]+| +(?= )| ")
