@@ -81,6 +81,7 @@ def trained(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed:
         np.maximum(statistics.std(axis=0), 1e-3) if len(rows) else np.ones(STATISTICS),
     )
     if not len(rows):
+        model.factors[:] = 0
         return model
     share = np.clip(labels.mean(), 0.01, 0.99)
     model.bias = float(np.log(share / (1 - share)))

@@ -93,7 +93,7 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
                     system.create_dir(name.rpartition("/")[0], recursive=True)
                     out = system.open_output_stream(name, compression=None)
                 key = "" if pd.isna(page_id) else int(page_id)
-                other = None if pd.isna(original) or original == key else f"urn:page:{int(original)}"
+                other = None if pd.isna(original) or int(original) == key else f"urn:page:{int(original)}"
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
                 member = packer.compress(record(f"urn:page:{key}", url, payload, other, date)) + packer.flush()
                 out.write(member)
