@@ -2,6 +2,7 @@
 
     python -m balancebook trial_balance /data/ledger /data/out/trial_balance
     python -m balancebook general_ledger /data/ledger /data/out/gl --first-month 1 --last-month 6
+    python -m balancebook journal_voucher /data/ledger /data/out/jv --companies QA10 --years 2024 --documents 4900012
 
 The result is written as Parquet, partitioned by company and year when it
 has those columns (one folder per company-year), with dynamic partition
@@ -36,16 +37,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder to write the result to")
     parser.add_argument("--first-month", type=int, default=None)
     parser.add_argument("--last-month", type=int, default=None)
+    parser.add_argument("--companies", nargs="+", help="company codes; all if left out")
+    parser.add_argument("--years", nargs="+", type=int, help="report years; all if left out")
+    parser.add_argument("--documents", nargs="+", help="document numbers of journal vouchers; all if left out")
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"balancebook-{args.job}").getOrCreate())
     fn = getattr(jobs, args.job)
     params = inspect.signature(fn).parameters
-    kwargs = {}
-    if args.first_month is not None and "m1" in params:
-        kwargs["m1"] = args.first_month
-    if args.last_month is not None and "m2" in params:
-        kwargs["m2"] = args.last_month
+    given = {"m1": args.first_month, "m2": args.last_month, "companies": args.companies, "years": args.years, "documents": args.documents}
+    kwargs = {k: v for k, v in given.items() if v is not None}
+    unknown = sorted(kwargs.keys() - params.keys())
+    if unknown:
+        parser.error(f"{args.job} does not take {', '.join(unknown)}")
     df = fn(spark, args.tables, **kwargs)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if all(c in df.columns for c in PARTITION_COLUMNS):

@@ -1,7 +1,8 @@
 """Job entry points: each function takes a SparkSession and the folder holding
 the input tables (``<root>/<table>.parquet``) and returns the job's DataFrame.
 
-Month ranges default to the whole year. Jobs that write tables (landing,
+Month ranges default to the whole year; reports take company codes and report years
+to narrow the request, which reaches the file scan. Jobs that write tables (landing,
 export) put their output in a new folder under the session's shared work
 folder (``spark.checkpoint.dir``) unless a path is given.
 """
@@ -37,8 +38,8 @@ def _t(spark: SparkSession, root: str) -> LedgerTables:
     return LedgerTables(spark, root)
 
 
-def _scope(m1: int, m2: int) -> Scope:
-    return Scope(m1, m2)
+def _scope(m1: int, m2: int, companies: list[str] | None = None, years: list[int] | None = None) -> Scope:
+    return Scope(m1, m2, tuple(companies) if companies else None, tuple(years) if years else None)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -49,15 +50,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 # Scans and filters
 
 
-def scan_gl_postings(spark, root, m1=1, m2=12) -> DataFrame:
+def scan_gl_postings(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Clean general journal lines of months m1..m2 (own company folder, dated in the folder
     year, account set), with whole-unit amounts."""
-    return scans.scan_gl_postings(_t(spark, root).journal_lines, _scope(m1, m2))
+    return scans.scan_gl_postings(_t(spark, root).journal_lines, _scope(m1, m2, companies, years))
 
 
-def scan_partner_postings(spark, root, m1=1, m2=12) -> DataFrame:
+def scan_partner_postings(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Clean vendor and customer lines of months m1..m2 with a partner; amounts keep their cents."""
-    return scans.scan_partner_postings(_t(spark, root).partner_lines, _scope(m1, m2))
+    return scans.scan_partner_postings(_t(spark, root).partner_lines, _scope(m1, m2, companies, years))
 
 
 def scan_gl_opening(spark, root) -> DataFrame:
@@ -80,9 +81,9 @@ def scan_account_set(spark, root) -> DataFrame:
     return scans.scan_account_set(_t(spark, root).bank_codes)
 
 
-def filter_period(spark, root, m1=1, m2=12) -> DataFrame:
+def filter_period(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Journal lines dated within months m1..m2 of their folder year."""
-    return filters.filter_period(_t(spark, root).journal_lines, _scope(m1, m2))
+    return filters.filter_period(_t(spark, root).journal_lines, _scope(m1, m2, companies, years))
 
 
 def filter_company(spark, root) -> DataFrame:
@@ -191,17 +192,17 @@ def restrict_to_bank(spark, root) -> DataFrame:
     )
 
 
-def join_account_spine(spark, root, m1=1, m2=12) -> DataFrame:
+def join_account_spine(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Opening accounts of company-years with lines, with their clean-line counts."""
     t = _t(spark, root)
-    lines = scans.scan_gl_postings(t.journal_lines, _scope(m1, m2))
+    lines = scans.scan_gl_postings(t.journal_lines, _scope(m1, m2, companies, years))
     return joins.join_account_spine(scans.scan_gl_opening(t.opening_balances), lines)
 
 
-def join_account_pairs(spark, root, m1=1, m2=12) -> DataFrame:
+def join_account_pairs(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Opening (account, group account) pairs with their line counts, null matching null."""
     t = _t(spark, root)
-    lines = scans.scan_gl_postings(t.journal_lines, _scope(m1, m2))
+    lines = scans.scan_gl_postings(t.journal_lines, _scope(m1, m2, companies, years))
     return joins.join_account_pairs(scans.scan_gl_opening(t.opening_balances), lines)
 
 
@@ -210,15 +211,15 @@ def join_partner_spine(spark, root) -> DataFrame:
     return partners.join_partner_spine(_t(spark, root))
 
 
-def join_active_partners(spark, root, m1=1, m2=12) -> DataFrame:
+def join_active_partners(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Spine partners with lines in the period, with their line counts."""
-    return partners.active_partners(_t(spark, root), _scope(m1, m2))
+    return partners.active_partners(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def label_prefixes(spark, root, m1=1, m2=12) -> DataFrame:
+def label_prefixes(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """'<code>-<name>' labels of the classes and 2-character prefixes of each spine."""
     t = _t(spark, root)
-    lines = scans.scan_gl_postings(t.journal_lines, _scope(m1, m2))
+    lines = scans.scan_gl_postings(t.journal_lines, _scope(m1, m2, companies, years))
     spine = joins.spine_accounts(scans.scan_gl_opening(t.opening_balances), lines)
     return joins.label_prefixes(spine, scans.scan_chart_of_accounts(t.account_chart), t)
 
@@ -232,57 +233,57 @@ def opening_by_account(spark, root) -> DataFrame:
     return out.select(*K, "account", "name", "open_debit", "open_credit", "open_balance")
 
 
-def period_movements(spark, root, m1=1, m2=12) -> DataFrame:
+def period_movements(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Debit and credit movement sums per account over clean lines of months m1..m2."""
-    lines = scans.scan_gl_postings(_t(spark, root).journal_lines, _scope(m1, m2))
+    lines = scans.scan_gl_postings(_t(spark, root).journal_lines, _scope(m1, m2, companies, years))
     return agg.period_movements(lines).select(*K, "account", F.col("n_lines").cast("bigint"), "move_debit", "move_credit")
 
 
-def closing_balances(spark, root, m1=1, m2=12) -> DataFrame:
+def closing_balances(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """The eight trial-balance measures per spine account."""
-    return balances.closing_balances(_t(spark, root), _scope(m1, m2))
+    return balances.closing_balances(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def prefix_rollup(spark, root, m1=1, m2=12) -> DataFrame:
+def prefix_rollup(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Measure sums by 2-character prefix and by class."""
-    return agg.prefix_rollup(balances.closing_balances(_t(spark, root), _scope(m1, m2)))
+    return agg.prefix_rollup(balances.closing_balances(_t(spark, root), _scope(m1, m2, companies, years)))
 
 
-def section_totals(spark, root, m1=1, m2=12) -> DataFrame:
+def section_totals(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Balance-sheet, profit-and-loss and grand totals, always three rows per company-year."""
-    return agg.section_totals(balances.closing_balances(_t(spark, root), _scope(m1, m2)))
+    return agg.section_totals(balances.closing_balances(_t(spark, root), _scope(m1, m2, companies, years)))
 
 
-def monthly_subtotals(spark, root, m1=1, m2=12) -> DataFrame:
+def monthly_subtotals(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Per spine account and month with lines: debit, credit and month-end balance."""
-    return ledgers.monthly_subtotals(_t(spark, root), _scope(m1, m2))
+    return ledgers.monthly_subtotals(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def ledger_totals(spark, root, m1=1, m2=12) -> DataFrame:
+def ledger_totals(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Per spine account: line count, debit and credit sums and final balance."""
-    return ledgers.ledger_totals(_t(spark, root), _scope(m1, m2))
+    return ledgers.ledger_totals(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def running_balance(spark, root, m1=1, m2=12) -> DataFrame:
+def running_balance(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Balance after each clean line of every spine account."""
-    return ledgers.running_balance(_t(spark, root), _scope(m1, m2))
+    return ledgers.running_balance(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def order_postings(spark, root, m1=1, m2=12) -> DataFrame:
+def order_postings(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Position of each clean line within its account, by date then line_seq."""
-    lines = scans.scan_gl_postings(_t(spark, root).journal_lines, _scope(m1, m2))
+    lines = scans.scan_gl_postings(_t(spark, root).journal_lines, _scope(m1, m2, companies, years))
     ranked = positions(lines.select("line_seq", *K, "account", "posting_date"), [*K, "account"], ["posting_date", "line_seq"], "line_no")
     return ranked.select("line_seq", *K, "account", F.col("line_no").cast("bigint"))
 
 
-def order_accounts(spark, root, m1=1, m2=12) -> DataFrame:
+def order_accounts(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Report order of spine accounts and of detail pairs."""
-    return balances.order_accounts(balances.general_inputs(_t(spark, root), _scope(m1, m2)))
+    return balances.order_accounts(balances.general_inputs(_t(spark, root), _scope(m1, m2, companies, years)))
 
 
-def interleave_subtotals(spark, root, m1=1, m2=12) -> DataFrame:
+def interleave_subtotals(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Report position of every trial-balance row."""
-    return balances.trial_balance(_t(spark, root), _scope(m1, m2)).select(*K, "row_kind", "code", "row_no")
+    return balances.trial_balance(_t(spark, root), _scope(m1, m2, companies, years)).select(*K, "row_kind", "code", "row_no")
 
 
 def carry_forward_balances(spark, root, m1=1) -> DataFrame:
@@ -290,67 +291,73 @@ def carry_forward_balances(spark, root, m1=1) -> DataFrame:
     return reconcile.carry_forward_balances(_t(spark, root), m1)
 
 
-def unreported_postings(spark, root) -> DataFrame:
-    """Journal lines no general report shows, with the reason."""
-    return reconcile.unreported_postings(_t(spark, root))
+def unreported_postings(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
+    """Journal lines of months m1..m2 that no general report shows, with the reason."""
+    return reconcile.unreported_postings(_t(spark, root), _scope(m1, m2, companies, years))
 
 
 # Reports
 
 
-def trial_balance(spark, root, m1=1, m2=12) -> DataFrame:
+def trial_balance(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Trial balance per company and year with prefix, class, section and total rows."""
-    return balances.trial_balance(_t(spark, root), _scope(m1, m2))
+    return balances.trial_balance(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def bank_trial_balance(spark, root, m1=1, m2=12) -> DataFrame:
+def bank_trial_balance(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Trial balance of bank accounts only."""
-    return balances.trial_balance(_t(spark, root), _scope(m1, m2), bank=True)
+    return balances.trial_balance(_t(spark, root), _scope(m1, m2, companies, years), bank=True)
 
 
-def trial_balance_detail(spark, root, m1=1, m2=12) -> DataFrame:
+def trial_balance_detail(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Measures per opening (account, group account) pair with the signed balance."""
-    return balances.trial_balance_detail(_t(spark, root), _scope(m1, m2))
+    return balances.trial_balance_detail(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def general_ledger(spark, root, m1=1, m2=12) -> DataFrame:
+def bank_trial_balance_detail(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
+    """Measures per (bank account, group account) pair with the signed balance."""
+    return balances.trial_balance_detail(_t(spark, root), _scope(m1, m2, companies, years), bank=True)
+
+
+def general_ledger(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Ledger of every spine account: opening, lines with running balance, monthly subtotals, total, closing."""
-    return ledgers.general_ledger(_t(spark, root), _scope(m1, m2))
+    return ledgers.general_ledger(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def bank_ledger(spark, root, m1=1, m2=12) -> DataFrame:
+def bank_ledger(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """General ledger of bank accounts, counterparties resolved among bank accounts only."""
-    return ledgers.general_ledger(_t(spark, root), _scope(m1, m2), bank=True)
+    return ledgers.general_ledger(_t(spark, root), _scope(m1, m2, companies, years), bank=True)
 
 
-def vendor_ledger(spark, root, m1=1, m2=12) -> DataFrame:
+def vendor_ledger(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Ledger of each vendor with lines in the period."""
-    return ledgers.partner_ledger(_t(spark, root), "vendor", _scope(m1, m2))
+    return ledgers.partner_ledger(_t(spark, root), "vendor", _scope(m1, m2, companies, years))
 
 
-def customer_ledger(spark, root, m1=1, m2=12) -> DataFrame:
+def customer_ledger(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Ledger of each customer with lines in the period."""
-    return ledgers.partner_ledger(_t(spark, root), "customer", _scope(m1, m2))
+    return ledgers.partner_ledger(_t(spark, root), "customer", _scope(m1, m2, companies, years))
 
 
-def vendor_balance(spark, root, m1=1, m2=12) -> DataFrame:
+def vendor_balance(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Vendor trial balance with one total row per company-year."""
-    return partners.partner_balance(_t(spark, root), "vendor", _scope(m1, m2))
+    return partners.partner_balance(_t(spark, root), "vendor", _scope(m1, m2, companies, years))
 
 
-def customer_balance(spark, root, m1=1, m2=12) -> DataFrame:
+def customer_balance(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Customer trial balance with one total row per company-year."""
-    return partners.partner_balance(_t(spark, root), "customer", _scope(m1, m2))
+    return partners.partner_balance(_t(spark, root), "customer", _scope(m1, m2, companies, years))
 
 
-def partner_totals(spark, root, m1=1, m2=12) -> DataFrame:
+def partner_totals(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Carry-forward totals of the partner balances per partner type and company-year."""
-    return partners.partner_totals(_t(spark, root), _scope(m1, m2))
+    return partners.partner_totals(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def journal_voucher(spark, root) -> DataFrame:
-    """Voucher rows of every document: lines in order, then a total row, with header values."""
-    return vouchers.journal_voucher(_t(spark, root).journal_lines)
+def journal_voucher(spark, root, companies=None, years=None, documents: list[str] | None = None) -> DataFrame:
+    """Voucher rows of every document, or of the given document numbers: lines in order, then a total row, with header values."""
+    lines = _scope(1, 12, companies, years).narrow(_t(spark, root).journal_lines)
+    return vouchers.journal_voucher(lines.where(F.col("document_no").isin(documents)) if documents else lines)
 
 
 def voucher_totals(spark, root) -> DataFrame:
@@ -371,27 +378,27 @@ def unbalanced_documents(spark, root) -> DataFrame:
 # Presentation
 
 
-def blank_zeros(spark, root, m1=1, m2=12) -> DataFrame:
+def blank_zeros(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """The trial balance as printed, zero opening, movement and cumulative cells blank."""
-    return balances.blank_zeros(balances.trial_balance(_t(spark, root), _scope(m1, m2)))
+    return balances.blank_zeros(balances.trial_balance(_t(spark, root), _scope(m1, m2, companies, years)))
 
 
-def format_amount(spark, root, m1=1, m2=12) -> DataFrame:
+def format_amount(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Printed debit and credit cells of every general-ledger row."""
-    return presentation.ledger_amount_texts(ledgers.general_ledger(_t(spark, root), _scope(m1, m2)))
+    return presentation.ledger_amount_texts(ledgers.general_ledger(_t(spark, root), _scope(m1, m2, companies, years)))
 
 
-def format_balance(spark, root, m1=1, m2=12) -> DataFrame:
+def format_balance(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Printed balance of every general, vendor and customer ledger row."""
-    t, s = _t(spark, root), _scope(m1, m2)
+    t, s = _t(spark, root), _scope(m1, m2, companies, years)
     return presentation.ledger_balance_texts(
         ledgers.general_ledger(t, s), ledgers.partner_ledger(t, "vendor", s), ledgers.partner_ledger(t, "customer", s)
     )
 
 
-def french_months(spark, root, m1=1, m2=12) -> DataFrame:
+def french_months(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """French month name of each monthly subtotal row."""
-    return presentation.month_names(ledgers.monthly_subtotals(_t(spark, root), _scope(m1, m2)))
+    return presentation.month_names(ledgers.monthly_subtotals(_t(spark, root), _scope(m1, m2, companies, years)))
 
 
 def format_dates(spark, root) -> DataFrame:
@@ -401,25 +408,25 @@ def format_dates(spark, root) -> DataFrame:
     return presentation.date_texts(clean)
 
 
-def fallback_label(spark, root, m1=1, m2=12) -> DataFrame:
+def fallback_label(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Printed label of each spine line: text, else reference, else the account name."""
-    t, s = _t(spark, root), _scope(m1, m2)
+    t, s = _t(spark, root), _scope(m1, m2, companies, years)
     _, spine, lines = ledgers.general_spine(t, s)
     in_spine = lines.join(t.dim(spine.select(*K, "account"), "opening_balances"), [*K, "account"], "left_semi")
     return in_spine.select("line_seq", F.coalesce(F.col("text"), F.col("reference"), F.col("name")).alias("label"))
 
 
-def report_captions(spark, root, m1=1, m2=12) -> DataFrame:
+def report_captions(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Heading, opening, closing and line-count captions of each general-ledger block."""
-    t, s = _t(spark, root), _scope(m1, m2)
+    t, s = _t(spark, root), _scope(m1, m2, companies, years)
     totals = ledgers.ledger_totals(t, s)
     _, spine, _ = ledgers.general_spine(t, s)
     return presentation.report_captions(totals, spine.select(*K, "account", "name"), s)
 
 
-def stack_ledgers(spark, root, m1=1, m2=12) -> DataFrame:
+def stack_ledgers(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Start row of each general-ledger block on the consolidated bilan and gestion sheets."""
-    t, s = _t(spark, root), _scope(m1, m2)
+    t, s = _t(spark, root), _scope(m1, m2, companies, years)
     _, spine, lines = ledgers.general_spine(t, s)
     in_spine = lines.join(t.dim(spine.select(*K, "account"), "opening_balances"), [*K, "account"], "left_semi")
     per_account = in_spine.groupBy(*K, "account").agg(
@@ -437,14 +444,14 @@ def select_columns(spark, root) -> DataFrame:
     return scans.select_columns(jl, keep=("line_seq", "report_year", "source_file"))
 
 
-def present_columns(spark, root, m1=1, m2=12) -> DataFrame:
+def present_columns(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """The general ledger with French column headers and printed amounts, dates and captions."""
-    return presentation.printed_general_ledger(_t(spark, root), _scope(m1, m2))
+    return presentation.printed_general_ledger(_t(spark, root), _scope(m1, m2, companies, years))
 
 
-def apply_layout(spark, root, m1=1, m2=12, layout: str = "CIV_LAYOUT") -> DataFrame:
+def apply_layout(spark, root, m1=1, m2=12, companies=None, years=None, layout: str = "CIV_LAYOUT") -> DataFrame:
     """The printed general ledger in a named layout (unknown names mean the default layout)."""
-    return presentation.apply_layout(presentation.printed_general_ledger(_t(spark, root), _scope(m1, m2)), layout)
+    return presentation.apply_layout(presentation.printed_general_ledger(_t(spark, root), _scope(m1, m2, companies, years)), layout)
 
 
 # Ingest, change detection, export
@@ -468,7 +475,11 @@ def conform_schema(spark, root) -> DataFrame:
 def land_journal_extracts(spark, root, out_dir: str | None = None) -> DataFrame:
     """Land the uploads as a journal table partitioned by company and year; returns the landed rows."""
     out = out_dir or run_folder(spark, "landing")
-    landed = ingest.write_landing(_t(spark, root).raw_journal_rows, f"{out}/journal_lines", f"{out}/quarantine")
+    t = _t(spark, root)
+    audit = ingest.ingest_audit(t.raw_journal_rows, t.file_listings)
+    landed = ingest.write_landing(
+        t.raw_journal_rows, f"{out}/journal_lines", f"{out}/quarantine", audit=audit, audit_path=f"{out}/ingest_audit"
+    )
     return landed.select(*ingest.LANDED_COLUMNS)
 
 

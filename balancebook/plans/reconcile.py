@@ -5,25 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancebook.functions.columns import folder_company, money, sum_money, zero
+from balancebook.functions.columns import folder_company, money, sum_money, whole_units, zero
 from balancebook.operators.aggregates import opening_by_account
 from balancebook.operators.joins import active_k
 from balancebook.scope import K, UNMAPPED_ACCOUNT, Scope
 from balancebook.sources.scans import in_period, scan_gl_opening, scan_gl_postings
 from balancebook.sources.tables import LedgerTables
 
-# Reasons a journal line is on no general report, in the order they are tested.
-REASONS = ["misfiled_company", "outside_period", "no_account", "unmapped_account", "not_in_openings"]
-
 
 def unreported_postings(tables: LedgerTables, scope: Scope = Scope()) -> DataFrame:
-    """Journal lines no general report shows, each with the first reason that excludes it.
+    """Journal lines of the period that no general report shows, each with the first reason.
 
-    Lines pass the scan conditions in turn (company folder, period, account
-    set, not the unmapped bucket) and must then hit an opening account of
-    their company-year; the opening accounts are a bounded dimension.
+    misfiled: the company cell differs from the company folder; no_account: the
+    account is empty; not_in_opening: the company-year's opening file does not
+    list the account. Amounts are whole units, as reports count them.
     """
-    jl = scope.narrow(tables.journal_lines)
+    lines = scope.narrow(tables.journal_lines).where(in_period(scope))
     accounts = (
         scan_gl_opening(tables.opening_balances, scope)
         .where(F.col("account") != UNMAPPED_ACCOUNT)
@@ -31,18 +28,17 @@ def unreported_postings(tables: LedgerTables, scope: Scope = Scope()) -> DataFra
         .distinct()
         .withColumn("__listed", F.lit(True))
     )
-    joined = jl.join(tables.dim(accounts, "opening_balances"), [*K, "account"], "left")
-    folder = folder_company(F.col("source_file"))
+    own = F.coalesce(F.col("company_code") == folder_company(F.col("source_file")), F.lit(False))
     reason = (
-        F.when(F.coalesce(F.col("company_code") != folder, F.lit(True)), F.lit(REASONS[0]))
-        .when(~F.coalesce(in_period(scope), F.lit(False)), F.lit(REASONS[1]))
-        .when(F.col("account").isNull(), F.lit(REASONS[2]))
-        .when(F.col("account") == UNMAPPED_ACCOUNT, F.lit(REASONS[3]))
-        .when(F.col("__listed").isNull(), F.lit(REASONS[4]))
+        F.when(~own, F.lit("misfiled"))
+        .when(F.col("account").isNull(), F.lit("no_account"))
+        .when(F.col("__listed").isNull(), F.lit("not_in_opening"))
+    )
+    return (
+        lines.join(tables.dim(accounts, "opening_balances"), [*K, "account"], "left")
+        .select("line_seq", *K, "account", reason.alias("reason"), whole_units(F.col("amount")).alias("amount"))
+        .where(F.col("reason").isNotNull())
     )
-    return joined.select(
-        "line_seq", *K, "account", money(F.coalesce(F.col("amount"), zero())).alias("amount"), reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
 
 
 def carry_forward_balances(tables: LedgerTables, first_month: int = 1, scope: Scope = Scope()) -> DataFrame:

@@ -10,11 +10,10 @@ Every other partition is left untouched.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancebook.operators.materialize import materialized
 from balancebook.plans.balances import trial_balance
 from balancebook.scope import K, Scope
 from balancebook.sources.listings import changed_company_years
@@ -67,45 +66,22 @@ def refresh_trial_balance(tables: LedgerTables, store_path: str, targets: DataFr
     Returns the refreshed rows of the targets as stored.
     """
     spark = tables.spark
-    fresh = trial_balance(narrowed_tables(tables, targets), scope).select(*STORE_COLUMNS, *K)
-    table = f"trial_balance_store_{uuid.uuid4().hex}"
-    view = f"{table}_fresh"
-    spark.sql(f"CREATE TABLE {table} ({STORE_DDL}) USING parquet PARTITIONED BY (company_code, report_year) LOCATION '{store_path}'")
-    try:
-        fresh.createOrReplaceTempView(view)
-        cols = ", ".join(STORE_COLUMNS)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (company_code, report_year) "
-            f"SELECT {cols}, company_code, report_year FROM {view}"
-        )
-        emptied = targets.join(fresh.select(*K).distinct(), K, "left_anti")
-        # One statement per emptied company-year: the list holds partition keys only.
-        empty_select = ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in _store_types())
-        for row in emptied.collect():
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (company_code = :c, report_year = {int(row.report_year)}) "
-                f"SELECT {empty_select} WHERE false",
-                args={"c": row.company_code},
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.dropTempView(view)
-    stored = read_store(spark, store_path)
-    return stored.join(targets, K, "left_semi").select(*K, *STORE_COLUMNS)
-
-
-def read_store(spark, store_path: str) -> DataFrame:
-    """The stored trial balance; readable even when every partition has been emptied."""
-    return spark.read.schema(STORE_DDL).parquet(store_path)
-
-
-def _store_types() -> list[tuple[str, str]]:
-    pairs = []
-    for part in STORE_DDL.split(", "):
-        name, typ = part.split(" ", 1)
-        if name not in K:
-            pairs.append((name, typ))
-    return pairs
+    fresh = materialized(trial_balance(narrowed_tables(tables, targets), scope).select(*STORE_COLUMNS, *K))
+    # Only partitions that get rows are replaced, so one without lines any more gets a single row of nulls.
+    emptied = targets.join(fresh.select(*K).distinct(), K, "left_anti")
+    blank = emptied.select(*(F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in STORE_COLUMNS), *K)
+    (
+        fresh.unionByName(blank).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*K)
+        .parquet(store_path)
+    )
+    return read_store(spark, store_path).join(targets, K, "left_semi").select(*K, *STORE_COLUMNS)
+
+
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored trial balance, without the markers of emptied company-years."""
+    return spark.read.schema(STORE_DDL).parquet(store_path).where(F.col("row_no").isNotNull())
 
 
 def incremental_report_refresh(tables: LedgerTables, store_path: str, scope: Scope = Scope()) -> DataFrame:

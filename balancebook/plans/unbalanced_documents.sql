@@ -1,10 +1,9 @@
--- Documents whose exact debit and credit totals differ.
+-- Documents whose debit and credit totals differ in whole units.
 WITH d AS (
-  SELECT company_code, report_year, document_no, count(*) AS n_lines,
-         sum(CASE WHEN coalesce(amount, 0) > 0 THEN amount ELSE 0 END) AS debit,
-         -sum(CASE WHEN coalesce(amount, 0) <= 0 THEN coalesce(amount, 0) ELSE 0 END) AS credit
+  SELECT company_code, report_year, document_no, trunc(coalesce(amount, 0)) AS amount
   FROM journal_lines
   WHERE company_code = split_part(source_file, '/', 2) AND year(posting_date) = report_year
-  GROUP BY ALL
 )
-SELECT *, debit - credit AS difference FROM d WHERE debit <> credit
+SELECT company_code, report_year, document_no,
+       sum(greatest(amount, 0)) AS total_debit, sum(greatest(-amount, 0)) AS total_credit, sum(amount) AS difference
+FROM d GROUP BY ALL HAVING sum(amount) <> 0

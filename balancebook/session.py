@@ -6,6 +6,8 @@ SQL settings below matter; ``local_session`` is for a single machine.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings every report relies on: ANSI arithmetic, UTC dates, AQE for
@@ -45,16 +47,13 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, extra:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder: ``spark.checkpoint.dir``, set by whoever runs the session.
 
-    Jobs that write tables (landing, export, refresh) put them under this
-    folder unless the caller names a path. Without a checkpoint folder the
-    session's table warehouse (``spark.sql.warehouse.dir``) is used; both are
-    shared storage on a cluster, and no folder is chosen here.
+    Jobs that write tables put them under this folder unless the caller names a
+    path. Without the setting a session on a single machine uses its table
+    warehouse; on a cluster that may be each machine's own disk, so it is refused.
     """
-    path = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
-        raise RuntimeError("no shared folder: set spark.checkpoint.dir or pass explicit paths")
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir to storage that all executors share")
     return path.rstrip("/")

@@ -9,18 +9,15 @@ never affects another cell or row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from balancebook.functions.columns import MONEY, path_segment, trim_all
 from balancebook.operators.ordering import positions
+from balancebook.sources.scans import JOURNAL_LINE_COLUMNS
 
-# The 17 columns of a journal extract, in sheet order.
-JOURNAL_COLUMNS = [
-    "company_code", "company_name", "fiscal_year", "group_account", "group_account_name", "account",
-    "posting_date", "document_no", "amount", "text", "reference", "doc_type", "offset_account",
-    "doc_type_name", "entry_date", "entry_time", "user_id",
-]
 # Columns converted to a type other than text.
 TYPED_COLUMNS = ["fiscal_year", "account", "posting_date", "amount", "entry_date", "entry_time"]
 
@@ -100,7 +97,7 @@ def typed_cells() -> dict[str, Column]:
 def conformed(raw: DataFrame) -> DataFrame:
     """Raw rows with every journal column converted to its declared type."""
     typed = typed_cells()
-    cols = [typed[c].alias(c) if c in typed else F.col(c) for c in JOURNAL_COLUMNS]
+    cols = [typed[c].alias(c) if c in typed else F.col(c) for c in JOURNAL_LINE_COLUMNS]
     return raw.select("raw_id", "source_file", "source_row", *cols)
 
 
@@ -137,6 +134,14 @@ LANDED_TABLE_COLUMNS = [
     "posting_date", "document_no", "amount", "text", "reference", "doc_type", "offset_account", "doc_type_name",
     "entry_date", "entry_time", "user_id", "report_year", "source_file", "source_row",
 ]
+# What tells the rows of all uploads apart.
+UPLOAD_ROW = ["source_file", "source_row"]
+LANDED_SCHEMA = (
+    "line_seq bigint, company_name string, fiscal_year int, group_account string, group_account_name string, account string, "
+    "posting_date date, document_no string, amount decimal(18,2), text string, reference string, doc_type string, "
+    "offset_account string, doc_type_name string, entry_date date, entry_time string, user_id string, source_file string, "
+    "source_row int, company_code string, report_year int"
+)
 
 
 def with_folder_keys(df: DataFrame) -> DataFrame:
@@ -185,31 +190,56 @@ def mistyped_cells(raw: DataFrame) -> DataFrame:
     return counts.select("source_file", F.inline(pairs)).where(F.col("bad_cells") > 0)
 
 
-def write_landing(raw: DataFrame, table_path: str, quarantine_path: str, strict: bool = False) -> DataFrame:
-    """Land uploads: typed rows partitioned by company and year, misfiled rows set aside.
+def stored_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path`` with its declared types, or no rows if nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed journal table; codes such as ``0100`` stay text."""
+    return stored_rows(spark, table_path, LANDED_SCHEMA)
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the ``rows`` whose ``keys`` the table at ``path`` does not have yet."""
+    seen = stored_rows(rows.sparkSession, path, rows.schema).select(*keys).distinct()
+    rows.join(seen, keys, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
 
-    Partitions are overwritten dynamically, so a rerun over the same uploads
-    rewrites the same partitions and lands each file once. By default a cell
-    that does not parse is landed as null (and reported by the audit); with
-    ``strict`` the landing stops before writing anything. Returns the landed
-    table as read back.
+
+def write_landing(
+    raw: DataFrame, table_path: str, quarantine_path: str, strict: bool = False, audit: DataFrame | None = None, audit_path: str | None = None
+) -> DataFrame:
+    """Land uploads: typed rows partitioned by company and year, misfiled rows set aside, problems listed.
+
+    Each table takes the upload rows that it does not have yet, so earlier deliveries
+    stay, and a rerun, also one after a stop halfway, adds only what is missing.
+    New lines are numbered after the table's last. By default a cell that does
+    not parse is landed as null (and reported by ``audit``, see ``ingest_audit``);
+    with ``strict`` the landing stops before writing anything. Returns the whole
+    landed table.
     """
     spark = raw.sparkSession
     if strict:
-        bad = mistyped_cells(raw).limit(20).collect()
-        if bad:
-            listed = "; ".join(f"{r.source_file} {r.column}: {r.bad_cells}" for r in bad)
-            raise UnparsableCells(f"cells that do not parse: {listed}")
-    rows = landed_rows(raw)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("company_code", "report_year")
-        .parquet(table_path)
-    )
+        bad = mistyped_cells(raw)
+        count = bad.count()
+        if count:
+            listed = "; ".join(f"{r.source_file} {r.column}: {r.bad_cells}" for r in bad.limit(20).collect())
+            raise UnparsableCells(f"{count} columns of files with cells that do not parse, such as {listed}")
+    landed = read_landed(spark, table_path)
+    last = landed.agg(F.max("line_seq")).first()[0] or 0
+    new = raw.join(landed.select(*UPLOAD_ROW), UPLOAD_ROW, "left_anti").select(*raw.columns)
+    rows = landed_rows(new).withColumn("line_seq", F.col("line_seq") + last)
+    rows.write.mode("append").partitionBy("company_code", "report_year").parquet(table_path)
     _, misfiled = split_misfiled(raw)
-    misfiled.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(table_path)
+    append_new(misfiled, quarantine_path, UPLOAD_ROW)
+    if audit is not None and audit_path:
+        append_new(audit, audit_path, ["source_file"])
+    return read_landed(spark, table_path)
 
 
 def ingest_audit(raw: DataFrame, listings: DataFrame, tree: str = "NEW_EXTRACTS") -> DataFrame:
@@ -227,11 +257,11 @@ def ingest_audit(raw: DataFrame, listings: DataFrame, tree: str = "NEW_EXTRACTS"
     typed = typed_cells()
     cells = raw.select(
         "source_file",
-        *[F.col(x).alias(f"__raw_{x}") for x in JOURNAL_COLUMNS],
+        *[F.col(x).alias(f"__raw_{x}") for x in JOURNAL_LINE_COLUMNS],
         *[typed[x].alias(x) for x in TYPED_COLUMNS],
     )
     per_file = cells.groupBy("source_file").agg(
-        *[F.count(F.col(f"__raw_{x}")).alias(f"__n_{x}") for x in JOURNAL_COLUMNS],
+        *[F.count(F.col(f"__raw_{x}")).alias(f"__n_{x}") for x in JOURNAL_LINE_COLUMNS],
         *[
             F.count_if(
                 F.col(f"__raw_{x}").isNotNull() & (trim_all(F.col(f"__raw_{x}")) != "") & F.col(x).isNull()
@@ -241,7 +271,7 @@ def ingest_audit(raw: DataFrame, listings: DataFrame, tree: str = "NEW_EXTRACTS"
     )
     missing = per_file.select(
         "source_file",
-        F.inline(F.array(*[F.struct(F.lit(x).alias("column"), F.col(f"__n_{x}").alias("n")) for x in JOURNAL_COLUMNS])),
+        F.inline(F.array(*[F.struct(F.lit(x).alias("column"), F.col(f"__n_{x}").alias("n")) for x in JOURNAL_LINE_COLUMNS])),
     ).where(F.col("n") == 0).select(
         "source_file", F.lit("missing_column").alias("issue"), "column", F.lit(None).cast("bigint").alias("bad_cells")
     )
@@ -258,10 +288,9 @@ def ingest_audit(raw: DataFrame, listings: DataFrame, tree: str = "NEW_EXTRACTS"
 def union_extracts(journal_lines: DataFrame, raw: DataFrame) -> DataFrame:
     """Landed journal lines plus the kept upload rows, duplicates included.
 
-    Upload rows are numbered after the largest landed ``line_seq``, so the
-    union keeps a unique line order and can feed every report.
+    origin tells the two apart; id is the line's ``line_seq`` or the upload row's ``raw_id``.
     """
-    landed = journal_lines.select(*LANDED_TABLE_COLUMNS).withColumn("origin", F.lit("landed"))
-    top = journal_lines.select(F.coalesce(F.max("line_seq"), F.lit(0))).scalar()
-    uploads = landed_rows(raw).withColumn("line_seq", F.col("line_seq") + top).withColumn("origin", F.lit("upload"))
-    return landed.unionByName(uploads)
+    columns = ["company_code", "report_year", "account", "posting_date", "document_no", "amount", "source_file"]
+    kept, _ = split_misfiled(raw)
+    landed = journal_lines.select(F.lit("landed").alias("origin"), F.col("line_seq").alias("id"), *columns)
+    return landed.unionByName(kept.select(F.lit("upload").alias("origin"), F.col("raw_id").alias("id"), *columns))

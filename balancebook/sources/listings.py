@@ -38,7 +38,7 @@ def input_set_columns(path: Column) -> list[Column]:
 
 def _file_hash(seed: str) -> Column:
     """64-bit hash of (path, modification time, size) as an unsigned decimal."""
-    h = F.xxhash64(F.lit(seed), F.col("path"), F.col("modified_at").cast("long"), F.col("size_bytes"))
+    h = F.xxhash64(F.lit(seed), F.col("path"), F.col("modified_at"), F.col("size_bytes"))
     return h.cast("decimal(38,0)") + F.when(h < 0, F.lit("18446744073709551616").cast("decimal(38,0)")).otherwise(F.lit(0))
 
 

@@ -6,6 +6,8 @@ pushes the filters and the column list down to the Parquet reader.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,12 @@ from balancebook.scope import K, UNMAPPED_ACCOUNT, Scope
 
 
 def in_period(scope: Scope) -> F.Column:
+    """Posting date in the scope's months of the report year; with given years also fixed bounds, which reach the files."""
     d = F.col("posting_date")
-    return d.between(scope.start(F.col("report_year")), scope.end(F.col("report_year")))
+    inside = d.between(scope.start(F.col("report_year")), scope.end(F.col("report_year")))
+    if scope.years:
+        inside = inside & d.between(F.lit(date(min(scope.years), scope.first_month, 1)), F.lit(date(max(scope.years), 12, 31)))
+    return inside
 
 
 def filed_under_own_company() -> F.Column:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancebook.sources.ingest import JOURNAL_COLUMNS
+from balancebook.sources.scans import JOURNAL_LINE_COLUMNS
 
 # Extract headers as they appear on the first row of a journal workbook, and the column each feeds.
 JOURNAL_HEADERS = {
@@ -47,7 +47,7 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-CELL_SCHEMA = "source_file string, source_row int, status string, " + ", ".join(f"{c} string" for c in JOURNAL_COLUMNS)
+CELL_SCHEMA = "source_file string, source_row int, status string, " + ", ".join(f"{c} string" for c in JOURNAL_LINE_COLUMNS)
 
 
 def _column_index(ref: str) -> int:
@@ -148,9 +148,9 @@ def read_workbooks(spark: SparkSession, root: str, glob: str = "*.xlsx") -> Data
             for path, content in zip(batch["path"], batch["content"]):
                 local = path.split(prefix, 1)[-1] if prefix in path else path
                 records.extend(decode_workbook(local, bytes(content)))
-            frame = pd.DataFrame.from_records(records, columns=["source_file", "source_row", "status", *JOURNAL_COLUMNS])
+            frame = pd.DataFrame.from_records(records, columns=["source_file", "source_row", "status", *JOURNAL_LINE_COLUMNS])
             frame["source_row"] = frame["source_row"].astype("Int32")
-            yield frame.astype({c: "object" for c in JOURNAL_COLUMNS})
+            yield frame.astype({c: "object" for c in JOURNAL_LINE_COLUMNS})
 
     return files.mapInPandas(decode, CELL_SCHEMA)
 
@@ -159,5 +159,5 @@ def raw_rows(cells: DataFrame) -> DataFrame:
     """Decoded rows in the shape of ``raw_journal_rows``, with a stable ``raw_id``."""
     ok = cells.where(F.col("status") == "ok")
     return ok.select(
-        F.xxhash64("source_file", "source_row").alias("raw_id"), "source_file", "source_row", *JOURNAL_COLUMNS
+        F.xxhash64("source_file", "source_row").alias("raw_id"), "source_file", "source_row", *JOURNAL_LINE_COLUMNS
     )

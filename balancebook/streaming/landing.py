@@ -1,23 +1,15 @@
 """Continuous landing of uploaded extracts with Structured Streaming.
 
-Uploads arrive as files of raw text cells (one file per uploaded workbook,
-the rows of its first sheet) in an incoming folder. Three streaming queries
-share that source:
-
-* landed rows go to a Parquet file sink partitioned by company and year;
-* misfiled rows (company cell different from the company folder) go to a
-  quarantine file sink;
-* per-file audit rows (row counts and mistyped cells) are appended by
-  ``foreachBatch``, one folder per micro-batch id, written with overwrite so
-  a replayed batch replaces its own output.
-
-The file sinks commit through their metadata logs and the source records
-every file it has read in the checkpoint, so a stop and restart resumes
-without loss or duplicates, a path seen once is never landed again, and a
-file is read whole by one micro-batch. Conversions are those of the batch
-landing, so the final table holds the same rows and values; ``line_seq`` is
-a hash of (source_file, source_row) here, since a stream has no global
-order to number by.
+Uploads arrive as files of raw text cells (one file per uploaded workbook, the
+rows of its first sheet) in an incoming folder. Each micro-batch is landed by the
+batch landing, so both give the same tables: journal lines partitioned by company
+and year, and misfiled rows set aside. Audit rows per file go to one folder per
+micro-batch.
+
+The source records every file that it has read in the checkpoint and never
+drops one for its age. The landing takes only upload rows that the tables do not
+have yet: a batch that is replayed after a stop, or an upload sent again as
+another file, adds nothing. A file is read whole by one micro-batch.
 """
 
 from __future__ import annotations
@@ -29,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from balancebook.functions.columns import trim_all
-from balancebook.sources.ingest import LANDED_TABLE_COLUMNS, TYPED_COLUMNS, conformed, typed_cells, with_folder_keys
+from balancebook.sources.ingest import TYPED_COLUMNS, UPLOAD_ROW, typed_cells, write_landing
 
 RAW_SCHEMA = (
     "raw_id bigint, source_file string, source_row int, company_code string, company_name string, "
@@ -50,23 +42,6 @@ class LandingPaths:
     checkpoints: str
 
 
-def _own_company() -> F.Column:
-    return F.coalesce(trim_all(F.col("company_code")) == F.col("folder_company"), F.lit(False))
-
-
-def landed_stream_rows(raw: DataFrame) -> DataFrame:
-    c = with_folder_keys(conformed(raw))
-    kept = c.where(_own_company()).withColumn("company_code", F.col("folder_company")).withColumn(
-        "report_year", F.col("folder_year")
-    )
-    kept = kept.withColumn("line_seq", F.xxhash64(F.col("source_file"), F.col("source_row")))
-    return kept.select(*LANDED_TABLE_COLUMNS)
-
-
-def misfiled_stream_rows(raw: DataFrame) -> DataFrame:
-    return with_folder_keys(conformed(raw)).where(~_own_company())
-
-
 def audit_rows(batch: DataFrame) -> DataFrame:
     """Per file of a micro-batch: rows read and mistyped cells per typed column."""
     typed = typed_cells()
@@ -91,55 +66,28 @@ def start_landing(
     paths: LandingPaths,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the landing, quarantine and audit queries over ``paths.incoming``.
+) -> StreamingQuery:
+    """Start landing the files of ``paths.incoming``.
 
-    With ``available_now`` the queries process what has arrived and stop;
-    otherwise they keep running and pick up new files as they arrive.
+    With ``available_now`` the query processes what has arrived and stops;
+    otherwise it keeps running and picks up new files as they arrive.
     """
-    # Uploads may arrive in any folder layout below the incoming folder.
-    reader = spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true")
+    # Uploads may arrive in any folder layout and with any modification time.
+    reader = spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(paths.incoming)
 
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-
-    landed = trigger(
-        landed_stream_rows(raw)
-        .writeStream.format("parquet")
-        .partitionBy("company_code", "report_year")
-        .option("checkpointLocation", f"{paths.checkpoints}/landed")
-        .outputMode("append")
-    ).start(paths.table)
-    quarantine = trigger(
-        misfiled_stream_rows(raw)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{paths.checkpoints}/quarantine")
-        .outputMode("append")
-    ).start(paths.quarantine)
-
-    def write_audit(batch: DataFrame, batch_id: int) -> None:
-        audit_rows(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{paths.audit}/batch_id={batch_id}"
-        )
-
-    audit = trigger(
-        raw.writeStream.foreachBatch(write_audit).option("checkpointLocation", f"{paths.checkpoints}/audit")
-    ).start()
-    return [landed, quarantine, audit]
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(UPLOAD_ROW)  # an upload may be sent twice in one batch
+        write_landing(rows, paths.table, paths.quarantine)
+        audit = audit_rows(rows).withColumn("batch_id", F.lit(batch_id))
+        audit.write.mode("overwrite").parquet(f"{paths.audit}/batch_id={batch_id}")
+
+    writer = raw.writeStream.foreachBatch(land).option("checkpointLocation", f"{paths.checkpoints}/landing")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
 def run_landing_until_idle(spark: SparkSession, paths: LandingPaths, max_files_per_trigger: int | None = None) -> None:
     """Process every file that has arrived, then stop (a restartable batch of the stream)."""
-    queries = start_landing(spark, paths, max_files_per_trigger, available_now=True)
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-
-
-def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landed table as committed by the stream's file sink."""
-    return spark.read.parquet(table_path)
+    start_landing(spark, paths, max_files_per_trigger, available_now=True).awaitTermination()

@@ -137,7 +137,7 @@ def test_unreported_postings_explain_the_gap(golden):
     from balancebook.plans.reconcile import unreported_postings
 
     rows = {(r.line_seq, r.reason) for r in unreported_postings(golden).collect()}
-    assert rows == {(7, "not_in_openings"), (8, "no_account")}
+    assert rows == {(7, "not_in_opening"), (8, "no_account")}
     # with those two lines the trial balance's movements balance: 7,500 + 80 on each side
     total = [r for r in balances.trial_balance(golden).collect() if r.row_kind == "total"][0]
     assert int(total.move_debit) + 80 == int(total.move_credit) + 80 == 7580

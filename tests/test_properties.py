@@ -114,7 +114,7 @@ def test_voucher_totals_agree_with_voucher_rows(spark, folder):
     jv = vouchers.journal_voucher(jl)
     doc = [*K, "document_no"]
     totals = jv.where("row_kind = 'total'").select(*doc, F.col("row_no") - 1, "debit", "credit")
-    expected = vouchers.voucher_totals(jl).select(*doc, "n_lines", "debit", "credit")
+    expected = vouchers.voucher_totals(jl).toDF(*doc, "n_lines", "debit", "credit")
     assert totals.exceptAll(expected).count() == 0 and expected.exceptAll(totals).count() == 0
     sums = jv.where("row_kind = 'line'").groupBy(*doc).agg(
         F.sum("debit").alias("d"), F.sum("credit").alias("c"), F.count("*").alias("n")

@@ -5,7 +5,9 @@ All input rows here are made up for the tests, including the malformed cells.
 
 from __future__ import annotations
 
+import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from balancebook.plans import balances
 from balancebook.plans.refresh import read_store, refresh_trial_balance, write_trial_balance_store
 from balancebook.sources import ingest
 from balancebook.sources.export import export_reports
+from balancebook.sources.listings import changed_company_years
 from balancebook.sources.tables import LedgerTables
-from balancebook.streaming.landing import RAW_SCHEMA, LandingPaths, read_landed, run_landing_until_idle
+from balancebook.streaming.landing import RAW_SCHEMA, LandingPaths, run_landing_until_idle
 from tests.golden import tables as golden_tables
 
 
@@ -57,6 +60,30 @@ def test_batch_landing_is_idempotent(spark, scratch):
     assert sorted(r.line_seq for r in first) == [1, 2, 3, 4]
 
 
+def test_later_deliveries_keep_earlier_ones(spark, scratch):
+    """Two uploads of one company and year arrive one after the other; the company code has a leading zero."""
+    raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA).withColumns({
+        "source_file": F.replace("source_file", F.lit("C01"), F.lit("0100")), "company_code": F.replace("company_code", F.lit("C01"), F.lit("0100")),
+    })
+    audit = ingest.mistyped_cells(raw)
+    first = F.col("source_file").endswith("upload_a.xlsx")
+    for part in (first, ~first, F.lit(True)):
+        landed = ingest.write_landing(raw.where(part), f"{scratch}/t", f"{scratch}/q", audit=audit.where(part), audit_path=f"{scratch}/a")
+    rows = landed.orderBy("line_seq").collect()
+    assert [(r.line_seq, r.company_code, r.source_file[-6:]) for r in rows] == [
+        (1, "0100", "a.xlsx"), (2, "0100", "a.xlsx"), (3, "0100", "b.xlsx"), (4, "C02", "c.xlsx")]
+    assert spark.read.parquet(f"{scratch}/q").count() == 1
+    assert sorted(spark.read.parquet(f"{scratch}/a").collect()) == sorted(audit.collect())
+
+
+def test_a_change_within_a_second_is_seen(spark):
+    path = "ALL_TRANSACTIONS/C01/2024/a.xlsx"
+    rows = [(path, "2025-03-01 06:00:00", 10, "2025-01-01 10:00:00.100"), (path, "2025-03-08 06:00:00", 10, "2025-01-01 10:00:00.900")]
+    listings = spark.createDataFrame(rows, "path string, l string, size_bytes long, m string").selectExpr(
+        "path", "cast(l as timestamp) listed_at", "size_bytes", "cast(m as timestamp) modified_at")
+    assert [(r.company_code, r.change, r.n_changed_files) for r in changed_company_years(listings).collect()] == [("C01", "modified", 1)]
+
+
 def test_strict_landing_refuses_unparsable_cells(spark, scratch):
     raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA)
     with pytest.raises(ingest.UnparsableCells, match="upload_b.xlsx"):
@@ -77,14 +104,33 @@ def test_stream_restart_and_redelivery_land_each_file_once(spark, scratch):
     deliver(~F.col("source_file").endswith("upload_a.xlsx"), "bc")
     run_landing_until_idle(spark, paths)  # restart from the checkpoint
     run_landing_until_idle(spark, paths)  # nothing new: nothing landed twice
-    landed = read_landed(spark, paths.table).select("source_file", "source_row", "account", "amount").collect()
+    landed = ingest.read_landed(spark, paths.table).select("source_file", "source_row", "account", "amount").collect()
     batch = ingest.landed_rows(raw).select("source_file", "source_row", "account", "amount").collect()
     assert sorted(landed) == sorted(batch)
     audit = spark.read.parquet(paths.audit)
     assert audit.agg(F.sum("rows_read")).first()[0] == len(_raw_rows())
 
 
-def test_refresh_replaces_only_changed_partitions(spark, scratch):
+def test_stream_lands_old_and_repeated_uploads_once(spark, scratch):
+    raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA)
+    paths = LandingPaths(f"{scratch}/in", f"{scratch}/t", f"{scratch}/q", f"{scratch}/a", f"{scratch}/c")
+    upload = lambda name: raw.where(F.col("source_file").endswith(name)).coalesce(1).write.mode("append").parquet(f"{paths.incoming}/{name}")
+    upload("upload_c.xlsx")
+    run_landing_until_idle(spark, paths)
+    for name in ("upload_a.xlsx", "upload_a.xlsx", "upload_b.xlsx", "upload_c.xlsx"):  # a twice in one batch, c in a later one
+        upload(name)
+    for part in Path(paths.incoming, "upload_b.xlsx").glob("part-*"):
+        os.utime(part, (0, 0))  # dated decades before the others
+    run_landing_until_idle(spark, paths)
+    rows = ingest.read_landed(spark, paths.table).orderBy("line_seq").collect()
+    assert [(r.source_file[-6:], r.source_row) for r in rows] == [("c.xlsx", 2), ("a.xlsx", 2), ("a.xlsx", 3), ("b.xlsx", 2)]
+    assert [r.line_seq for r in rows] == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_refresh_replaces_only_changed_partitions(spark, scratch, mode):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     golden = golden_tables(spark)
     store = f"{scratch}/tb"
     write_trial_balance_store(golden, store)
@@ -93,10 +139,13 @@ def test_refresh_replaces_only_changed_partitions(spark, scratch):
     stale_rows = stale.count()
     stale.select(*spark.read.parquet(store).columns).write.mode("append").partitionBy("company_code", "report_year").parquet(store)
     changed = spark.createDataFrame([("C01", 2024), ("C05", 2021)], "company_code string, report_year int")
-    out = refresh_trial_balance(golden, store, changed)
+    try:
+        out = refresh_trial_balance(golden, store, changed)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
     expected = balances.trial_balance(golden).select(*out.columns)
     assert sorted(out.collect()) == sorted(expected.collect())
-    stored = spark.read.parquet(store)
+    stored = read_store(spark, store)
     assert stored.where("company_code = 'C99'").count() == stale_rows
     assert stored.where("company_code = 'C05'").count() == 0
 
