@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from balancebook.llm.storage import saved
+
 ORDER = 4
 DISCOUNT = 0.75
 LABELLED_DOCS = 1_000
@@ -184,7 +186,9 @@ def labelled_sample(docs: DataFrame, learn: Column) -> DataFrame:
         docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang")
         .withColumn("n", F.row_number().over(order)).where(F.col("n") <= LABELLED_DOCS).drop("n").distinct()
     )
-    return docs.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi").select("text", "lang")
+    # At most LABELLED_DOCS short rows per language, so the texts need not be shuffled.
+    texts = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
+    return saved(texts.select("text", "lang"), "labelled-texts")
 
 
 def gram_counts(sample: DataFrame) -> DataFrame:
