@@ -30,6 +30,7 @@ MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 STEP = 1 << 20
+MOST_TASKS = 100_000
 
 RECORDS = pa.schema({
     "path": pa.string(), "position": pa.int64(), "length": pa.int64(), "problem": pa.string(),
@@ -224,4 +225,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         held, size = [], 0
             yield pa.RecordBatch.from_pylist(held, RECORDS)
 
-    return archives.select("path").distinct().repartition("path").mapInArrow(read, from_arrow_schema(RECORDS))
+    # A list of paths is tiny, so the number of tasks is given; otherwise it would be read in one.
+    paths = archives.select("path").distinct()
+    tasks = min(max(1, paths.count()), MOST_TASKS)
+    return paths.repartition(tasks).mapInArrow(read, from_arrow_schema(RECORDS))
