@@ -25,7 +25,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/documents.parquet")
+    """The documents table. Its text column is read piece by piece: reading several ranges at
+    once keeps a buffer as large as the column's part of a row group in each reading thread."""
+    return spark.read.option("parquet.hadoop.vectored.io.enabled", "false").parquet(f"{tables}/documents.parquet")
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
