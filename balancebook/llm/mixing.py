@@ -139,7 +139,8 @@ def mixture(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WOR
         F.col("source_number").cast("long"), "stream_start", "size",
         F.explode(F.sequence(F.floor(start / block_words), F.floor((start + size - 1) / block_words))).alias("block"),
     )
-    return parts.join(slots, ["source_number", "block"]).select(
+    # Slots grow with the corpus, though they are made from a small table: never broadcast them.
+    return parts.join(slots.hint("merge"), ["source_number", "block"]).select(
         "source_number", "shard", "slot", "pass", "stream_start",
         F.greatest(F.col("block") * block_words - start, F.lit(0)).alias("word_from"),
         F.least((F.col("block") + 1) * block_words - start, size).alias("word_to"),
