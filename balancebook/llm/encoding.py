@@ -17,8 +17,9 @@ import numpy as np
 
 KNOWN_WORDS = 900_000
 BATCH_CHARS = 1_000_000
-# A blank belongs to the word after it; in a run of blanks all but the last stand alone.
-_WITH_BLANK = re.compile(r" ?[^ ]+| +(?= )| ")
+# A blank belongs to the word after it, and so does all white space before that blank.
+_SPACE_RUN = re.compile(r"\s ")
+_WORD_END = re.compile(r"(?<=\S)(?= )")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
@@ -42,8 +43,8 @@ class Encoder:
         if self.drops_space:
             # str.split also splits at four control characters that are not white space to the tokenizer.
             return [text] if _SEPARATORS.search(text) else text.split()
-        if "  " in text:
-            return _WITH_BLANK.findall(text)
+        if _SPACE_RUN.search(text):
+            return _WORD_END.split(text)
         first, *rest = text.split(" ")
         words = [" " + w for w in rest]
         return [first, *words] if first else words

@@ -131,7 +131,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
 
     rng = random.Random(9)
     signs = ["a", "B", "é", "é", "ß", "Σ", "'s", "'", "1", "²", ".", "#", " ", " ", "  ", "   ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", " ", " ", "　", "語", "😀", "<|endoftext|>", "the", " of"]
-    texts = ["", " ", None, *("".join(rng.choices(signs, k=rng.randint(1, 30))) for _ in range(3000))]
+    spaces = [" \xa0 \xa0 x", "a \xa0 \xa0\u3000  's\n", "!! \xa0 \xa0\x85\r\n", "a\n \n  b", "   a"]
+    texts = ["", " ", None, *spaces, *("".join(rng.choices(signs, k=rng.randint(1, 30))) for _ in range(3000))]
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     got = list(encoding.Encoder(encoding.tokenizer_text(name)).encode(texts))
     want = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch([t or "" for t in texts], add_special_tokens=False)]
