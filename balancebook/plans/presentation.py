@@ -107,32 +107,32 @@ def stack_ledgers(block_sizes: DataFrame) -> DataFrame:
     )
 
 
-# French headers of the general ledger, in printed order.
+# French headers of the general ledger, in printed order; the row number comes last.
 LEDGER_HEADERS = {
     "company_code": "Code Entreprise",
     "company_name": "Nom Entreprise",
     "fiscal_year": "Année Fiscale",
-    "group_account": "Compte IFRS",
-    "group_account_name": "Desc Compte IFRS",
     "account": "Compte SYSCOHADA",
     "account_name": "Compte SYSCOHADA Desc",
+    "group_account": "Compte IFRS",
+    "group_account_name": "Desc Compte IFRS",
     "posting_date": "Date",
-    "document_no": "Pièce",
-    "row_no": "Ligne",
     "doc_type": "Type de pièce",
     "doc_type_name": "Désignation Type de pièce",
-    "label": "Libellé",
+    "document_no": "Pièce",
     "reference": "Référence",
     "debit": "Débit",
     "credit": "Crédit",
     "balance": "Solde",
+    "label": "Libellé",
+    "entry_date": "Date de Saisie",
+    "entry_time": "Heure de Saisie",
+    "user_id": "Utilisateur SAP",
     "offset_account": "Contrepartie IFRS",
     "counter_group_name": "Contrepartie IFRS Desc",
     "counter_account": "Contrepartie SYSCOHADA",
     "counter_account_name": "Contrepartie SYSCOHADA Desc",
-    "entry_date": "Date de Saisie",
-    "entry_time": "Heure de Saisie",
-    "user_id": "Utilisateur SAP",
+    "row_no": "Ligne",
 }
 
 
@@ -198,13 +198,16 @@ def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
     }
     gl = general_ledger_rows(tables, scope, extra_values=as_text, extra_columns=extra_columns)
     opening = scan_gl_opening(tables.opening_balances, scope).where(F.col("account") != UNMAPPED_ACCOUNT)
-    # Per account: its name and the group account its opening and closing rows show, that
+    # Per account: its name, its number of lines and the group account its opening and closing rows show, that
     # of the block's first line, or of the account's first opening row when it has no line.
     first_line = (
         scan_gl_postings(tables.journal_lines, scope)
         .join(opening.select(*K, "account").distinct(), [*K, "account"], "left_semi")
         .groupBy(*K, "account")
-        .agg(F.min_by("group_account", F.struct("posting_date", "line_seq")).alias("line_group_account"))
+        .agg(
+            F.min_by("group_account", F.struct("posting_date", "line_seq")).alias("line_group_account"),
+            F.count(F.lit(1)).alias("n_lines"),
+        )
     )
     names = (
         opening.groupBy(*K, "account")
@@ -218,6 +221,7 @@ def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
             "account",
             "account_name",
             F.coalesce("line_group_account", "opening_group_account").alias("block_group_account"),
+            F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
         )
     )
     year = F.col("report_year")
@@ -233,6 +237,7 @@ def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
     )
     kind_cell = (
         F.when(F.col("row_kind") == "subtotal", french_month(F.col("month")))
+        .when(F.col("row_kind") == "total", F.concat(F.col("n_lines").cast("string"), F.lit(" ligne(s)")))
         .when(F.col("row_kind") == "closing", F.lit("SOLDE"))
         .otherwise(F.col("doc_type"))
     )
@@ -266,7 +271,8 @@ def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
         "entry_time",
         "user_id",
     )
-    return present_columns(printed)
+    # The year and row number put the rows in order; nothing else is added to the printed columns.
+    return present_columns(printed.select(*LEDGER_HEADERS, "report_year"))
 
 
 def present_columns(df: DataFrame, headers: dict[str, str] = LEDGER_HEADERS) -> DataFrame:

@@ -33,11 +33,18 @@ def test_printed_ledger_and_layouts(spark):
     assert [r["Date"] for r in rows] == ["01/01/2024", "10/01/2024", "31/01/2024", "Sous-Total", "29/02/2024", "Sous-Total", "TOTAL", "31/12/2024"]
     assert rows[0]["Libellé"] == "REPORT AU 01/01/2024" and rows[-1]["Libellé"] == "SOLDE AU 31/12/2024"
     assert rows[3]["Type de pièce"] == "Janvier" and rows[-1]["Type de pièce"] == "SOLDE"
+    assert rows[-2]["Type de pièce"] == "3 ligne(s)"
+    assert printed.columns[:8] == [
+        "Code Entreprise", "Nom Entreprise", "Année Fiscale", "Compte SYSCOHADA", "Compte SYSCOHADA Desc", "Compte IFRS",
+        "Desc Compte IFRS", "Date",
+    ]
+    assert printed.columns[-2:] == ["Ligne", "report_year"]
     assert [r["Solde"] for r in rows] == ["D 1 500", "D 4 000", "C 0", "C 0", "D 1 000", "D 1 000", "D 1 000", "D 1 000"]
     # opening and closing rows show the group account of the block's first line
     assert rows[0]["Compte IFRS"] == "G410" and rows[-1]["Compte IFRS"] == "G410"
     inactive = printed.where("`Compte SYSCOHADA` = '101000'").orderBy("Ligne").collect()
     assert [r["Compte IFRS"] for r in inactive] == ["G100", None, "G100"]
+    assert inactive[1]["Type de pièce"] == "0 ligne(s)"
     civ = presentation.apply_layout(printed, "CIV_LAYOUT")
     assert "Compte Général" in civ.columns and "Compte SYSCOHADA" not in civ.columns
     for dropped in ("Compte IFRS", "Desc Compte IFRS", "Date de Saisie", "Heure de Saisie", "Utilisateur SAP", "Contrepartie IFRS"):
