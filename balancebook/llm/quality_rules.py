@@ -5,7 +5,8 @@ are judged against their own kind: for each language and source a minimum
 covariance determinant estimate gives the centre and spread of the statistics of
 ordinary documents, and a document too far from it, by Mahalanobis distance, is
 rejected. The estimate starts from medians and is refined by concentration steps,
-each of which refits it to the three quarters of documents nearest to it.
+each of which refits it to the half of the documents nearest to it, so that it holds
+until half of a group is junk.
 
 All of it is column expressions and aggregates; per-group parameters are one
 small row per language and source.
@@ -22,7 +23,9 @@ SPACE = r"[\x20\x09-\x0D]"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-NEAREST_SHARE = 0.75
+NEAREST_SHARE = 0.5
+# The nearest half of normally distributed rows of four statistics has 1 / 2.11 of their covariance.
+WHOLE_SPREAD = 2.11
 STEPS = 3
 MAX_DISTANCE = 36.0
 
@@ -105,7 +108,7 @@ def _fitted(nearest: DataFrame) -> DataFrame:
     fit = nearest.groupBy(*_KEYS).agg(*sums)
     for i in range(len(names)):
         for j in range(i + 1):
-            rest = F.col(f"c_{i}_{j}") + (least[i] ** 2 if i == j else 0.0)
+            rest = WHOLE_SPREAD * F.col(f"c_{i}_{j}") + (least[i] ** 2 if i == j else 0.0)
             for k in range(j):
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             fit = fit.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))

@@ -106,6 +106,14 @@ def test_rules_reject_outliers_of_their_own_kind_only(spark):
     assert {r.doc_id for r in quality_rules.passing(df).collect()} == set(range(120))
 
 
+def test_rules_reject_junk_that_is_two_fifths_of_a_source(spark):
+    rng = random.Random(9)
+    texts = [_text(rng, "aa", 80) for _ in range(200)]
+    rows = [(i, t.replace(" ", "&&& ") if i % 5 < 2 else t, "aa", "s") for i, t in enumerate(texts)]  # made-up junk
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.judged(df).where("kept").collect()} == {i for i in range(200) if i % 5 >= 2}
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.001')}/documents.parquet").where("lang is not null")
     found = language_id.languages(docs, F.col("doc_id") % 2 == 0).where("doc_id % 2 = 1 and length(text) > 50")
