@@ -6,10 +6,11 @@ covariance determinant estimate gives the centre and spread of the statistics of
 ordinary documents, and a document too far from it, by Mahalanobis distance, is
 rejected. The estimate starts from medians and is refined by concentration steps,
 each of which refits it to the half of the documents nearest to it, so that it holds
-until half of a group is junk.
+until half of a group is junk. Documents of a source with too few for an estimate are
+judged by that of their language or, if the language has too few, of all documents.
 
 All of it is column expressions and aggregates; per-group parameters are one
-small row per language and source.
+small row per group.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ MAX_REPEAT_PERCENT = 20
 NEAREST_SHARE = 0.5
 # The nearest half of normally distributed rows of four statistics has 1 / 2.11 of their covariance.
 WHOLE_SPREAD = 2.11
+LEAST_DOCS = 20  # five for each statistic
 STEPS = 3
 MAX_DISTANCE = 36.0
 
@@ -37,7 +39,6 @@ STATISTICS = {
     "repeated_lines": ("log1p(100 * n_dup_lines / n_words)", 0.5),
     "capitals": ("log1p(100 * n_capitals / n_words)", 0.4),
 }
-_KEYS = ["_lang", "_source"]
 
 
 def bound(value: Column, use) -> Column:
@@ -105,21 +106,21 @@ def _fitted(nearest: DataFrame) -> DataFrame:
     names, least = [*STATISTICS], [s for _, s in STATISTICS.values()]
     sums = [F.avg(x).alias(f"m_{x}") for x in names]
     sums += [F.covar_pop(x, y).alias(f"c_{i}_{j}") for i, x in enumerate(names) for j, y in enumerate(names) if j <= i]
-    fit = nearest.groupBy(*_KEYS).agg(*sums)
+    fit = nearest.groupBy("_group").agg(*sums)
     for i in range(len(names)):
         for j in range(i + 1):
             rest = WHOLE_SPREAD * F.col(f"c_{i}_{j}") + (least[i] ** 2 if i == j else 0.0)
             for k in range(j):
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             fit = fit.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return saved(fit.select(*_KEYS, *(c for c in fit.columns if c[:2] in ("m_", "l_"))), "statistics-fit")
+    return saved(fit.select("_group", *(c for c in fit.columns if c[:2] in ("m_", "l_"))), "statistics-fit")
 
 
 def _measured(rows: DataFrame, fit: DataFrame) -> DataFrame:
     names = [*STATISTICS]
     lower = {(i, j): F.col(f"l_{i}_{j}") for i in range(len(names)) for j in range(i + 1)}
     distance = _distance([F.col(f"m_{x}") for x in names], lower, [F.col(x) for x in names])
-    return rows.join(fit, _KEYS, "left").withColumn("distance", distance).drop(*(c for c in fit.columns if c not in _KEYS))
+    return rows.join(fit, "_group", "left").withColumn("distance", distance).drop(*(c for c in fit.columns if c != "_group"))
 
 
 def judged(docs: DataFrame) -> DataFrame:
@@ -127,30 +128,36 @@ def judged(docs: DataFrame) -> DataFrame:
 
     base_failed: fewer than MIN_WORDS words, or over MAX_REPEAT_PERCENT % of them
     in repeated windows. Others are kept if their squared distance is at most
-    MAX_DISTANCE; a null language or source is a group of its own. An empty
+    MAX_DISTANCE; a null language or source counts as one of its own. An empty
     table gives no rows.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     key = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(f"_{c}")
     rows = saved(text_statistics(docs).select("*", failed.alias("base_failed"), key("lang"), key("source")), "text-statistics")
     rows = rows.withColumns({x: F.when(~F.col("base_failed"), F.expr(s)) for x, (s, _) in STATISTICS.items()})
-    usual = rows.where(~F.col("base_failed")).select(*_KEYS, *STATISTICS)
+    source, language, everyone = F.array("_lang", "_source"), F.array("_lang"), F.array().cast("array<string>")
+    usual = rows.where(~F.col("base_failed")).select(F.explode(F.array(source, language, everyone)).alias("_group"), *STATISTICS)
+    enough = saved(usual.groupBy("_group").count().where((F.col("count") >= LEAST_DOCS) | (F.size("_group") == 0)).select("_group"), "fitted-groups")
+    usual = usual.join(enough, "_group", "left_semi")
+    for name, group in (("_by_source", source), ("_by_language", language)):
+        rows = rows.join(enough.withColumnRenamed("_group", name), group == F.col(name), "left")
+    rows = rows.withColumn("_group", F.coalesce("_by_source", "_by_language", everyone)).drop("_by_source", "_by_language")
 
     # Start: distance from the medians, each statistic by itself in units of its least deviation or quartile range.
-    starts = usual.groupBy(*_KEYS).agg(*(F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q_{x}") for x in STATISTICS))
+    starts = saved(usual.groupBy("_group").agg(*(F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q_{x}") for x in STATISTICS)), "statistics-quartiles")
     scaled = F.lit(0.0)
     for x, (_, least) in STATISTICS.items():
         q = F.col(f"q_{x}")
         scaled = scaled + F.pow((F.col(x) - q[1]) / F.greatest(F.lit(least), (q[2] - q[0]) / 1.349), F.lit(2))
-    near = usual.join(starts, _KEYS).withColumn("distance", scaled)
+    near = usual.join(starts, "_group").withColumn("distance", scaled)
     for _ in range(STEPS):
-        limits = near.groupBy(*_KEYS).agg(F.percentile_approx("distance", NEAREST_SHARE, 1000).alias("limit"))
-        fit = _fitted(near.join(limits, _KEYS).where("distance <= limit"))
+        limits = saved(near.groupBy("_group").agg(F.percentile_approx("distance", NEAREST_SHARE, 1000).alias("limit")), "distance-limits")
+        fit = _fitted(near.join(limits, "_group").where("distance <= limit"))
         near = _measured(usual, fit)
     return (
         _measured(rows, fit)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True)))
-        .drop(*_KEYS, *STATISTICS)
+        .drop("_lang", "_source", "_group", *STATISTICS)
     )
 
 

@@ -114,6 +114,16 @@ def test_rules_reject_junk_that_is_two_fifths_of_a_source(spark):
     assert {r.doc_id for r in quality_rules.judged(df).where("kept").collect()} == {i for i in range(200) if i % 5 >= 2}
 
 
+def test_rules_judge_small_sources_by_their_language_and_small_languages_by_all(spark):
+    rng = random.Random(10)
+    rows = [(i, _text(rng, "aa", 80), "aa", "large") for i in range(60)]
+    rows += [(100 + i, _text(rng, "aa", 80), lang, f"s{i}") for i, lang in enumerate(["aa", "cc", None] * 3)]
+    rows += [(200 + i, _text(rng, "aa", 80).replace(" ", "&&& "), lang, f"t{i}") for i, lang in enumerate(["aa", "cc", None])]  # made-up junk
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = quality_rules.judged(df).collect()
+    assert len(got) == len(rows) and {r.doc_id for r in got if r.kept} == {i for i, *_ in rows if i < 200}
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.001')}/documents.parquet").where("lang is not null")
     found = language_id.languages(docs, F.col("doc_id") % 2 == 0).where("doc_id % 2 = 1 and length(text) > 50")
