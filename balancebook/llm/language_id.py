@@ -5,7 +5,7 @@ from labelled documents. N-grams are kept as sorted arrays of hashes with a row
 of log probabilities for all languages, so that a text is scored for every
 language at once. The language with the lowest cross-entropy per character wins.
 A document is rejected if even that one is higher than what documents of the
-language have; that limit is calibrated on the labelled documents.
+language have; that limit is calibrated on all labelled documents.
 
 Models see a text as lower-case words of letters, so each distinct word is scored
 once per worker and then looked up.
@@ -14,7 +14,7 @@ once per worker and then looked up.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,9 @@ KNOWN_WORDS = 1_000_000
 # labelled documents do, times a margin for what the sample has not seen.
 ACCEPTED_SHARE = 0.999
 MARGIN = 2.0
+# A model of few documents finds others of its language unlikely, the more so the fewer it has seen:
+# this much, divided by the root of their number, is always accepted.
+FEW_DOCS_SPREAD = 60.0
 SHARPNESS = 20.0
 UNKNOWN = "und"
 FOUND = {"lang_pred": StringType(), "score": DoubleType(), "accepted": BooleanType()}
@@ -62,7 +65,6 @@ class LanguageModels:
     languages: list[str]
     grams: list[tuple[np.ndarray, np.ndarray]]
     contexts: list[tuple[np.ndarray, np.ndarray]]
-    limits: dict[str, tuple[float, float]] = field(default_factory=dict)  # usual cross-entropy, accepted spread
 
     def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Log probability, in each language, of the last character of each row given those before it."""
@@ -200,11 +202,29 @@ def gram_counts(sample: DataFrame) -> DataFrame:
     return counted.select("lang", F.explode(grams).alias("gram"), "n").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def entropy_limits(measured: DataFrame) -> dict[str, tuple[float, float]]:
+    """Usual cross-entropy and accepted spread of each language.
+
+    ``measured`` has lang, lang_pred, entropy and size (characters) of labelled
+    documents and is read twice, so pass a stored table. Documents whose label
+    is not the language they look like are left out.
+    """
+    right = measured.where("lang = lang_pred")
+    usual = right.groupBy("lang").agg(F.avg("entropy").alias("mean"), F.count("*").alias("n"))
+    above = (F.col("entropy") - F.col("mean")) * F.sqrt("size")
+    spread = (
+        right.join(F.broadcast(usual), "lang")  # one row per language
+        .groupBy("lang", "mean", "n").agg(F.percentile_approx(above, ACCEPTED_SHARE, 100_000).alias("spread"))
+    )
+    return {r["lang"]: (r["mean"], max(MARGIN * r["spread"], FEW_DOCS_SPREAD / r["n"] ** 0.5)) for r in spread.collect()}
+
+
 def languages(docs: DataFrame, learn: Column) -> DataFrame:
     """Every row of ``docs`` (doc_id, text, lang and any others) with lang_pred, score and accepted.
 
     Models learn from the rows that ``learn`` selects and that have a language:
-    at most LABELLED_DOCS of each, so what the driver gathers stays bounded.
+    at most LABELLED_DOCS of each, so what the driver gathers stays bounded. All
+    of those rows are scored to calibrate the limits.
     lang_pred is the language with the lowest cross-entropy per character, ties
     going to the first by name; it is ``und``, with score 0, for a text without
     letters, a null text, or if there was nothing to learn from. score is the
@@ -218,24 +238,25 @@ def languages(docs: DataFrame, learn: Column) -> DataFrame:
     key = hash(tuple(len(g[0]) for g in models.grams) + tuple(models.languages) + (float(models.grams[-1][1].sum()),))
     shared = spark.sparkContext.broadcast(models)
 
-    def excess(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = np.array(shared.value.languages, dtype=object)
         for batch in batches:
-            out = WordScores(shared.value).score(batch["text"].tolist())
-            own = batch["lang"].map({x: i for i, x in enumerate(shared.value.languages)}).to_numpy(np.int64)
-            yield pd.DataFrame({"lang": batch["lang"], "entropy": out[np.arange(len(out)), own], "size": out[:, -1]})
+            out = _scores(key, shared.value).score(batch["text"].to_pylist())
+            entropy = out[:, :-1]
+            columns = [batch["lang"], pa.array(names[entropy.argmin(axis=1)], pa.string()), pa.array(entropy.min(axis=1)), pa.array(out[:, -1])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "lang_pred", "entropy", "size"])
 
-    measured = sample.mapInPandas(excess, "lang string, entropy double, size double").where("size > 0")
-    usual = measured.groupBy("lang").agg(F.avg("entropy").alias("mean"), F.collect_list(F.struct("entropy", "size")).alias("docs"))
-    for row in usual.collect():  # one row of at most LABELLED_DOCS values per language
-        spread = [(d["entropy"] - row["mean"]) * d["size"] ** 0.5 for d in row["docs"]]
-        models.limits[row["lang"]] = (row["mean"], max(0.0, MARGIN * float(np.quantile(spread, ACCEPTED_SHARE, method="higher"))))
-    judged = spark.sparkContext.broadcast(models)
+    limits = {}
+    if models.languages:
+        labelled = docs.where(learn & F.col("lang").isNotNull()).select("text", "lang")
+        measured = labelled.mapInArrow(measure, "lang string, lang_pred string, entropy double, size double")
+        limits = entropy_limits(saved(measured.where("size > 0"), "labelled-entropies"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = judged.value
+        m = shared.value
         scores = _scores(key, m)
         names = np.array([*m.languages, UNKNOWN], dtype=object)
-        mean, spread = (np.array([m.limits.get(x, (np.inf, np.inf))[i] for x in m.languages] or [0.0]) for i in (0, 1))
+        mean, spread = (np.array([limits.get(x, (np.inf, np.inf))[i] for x in m.languages] or [0.0]) for i in (0, 1))
         for batch in batches:
             out = scores.score(batch["text"].to_pylist())
             entropy, size = out[:, :-1], out[:, -1]

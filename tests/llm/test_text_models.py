@@ -37,6 +37,22 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert language_id.languages(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_language_with_one_labelled_text_accepts_others(spark):
+    rng = random.Random(12)
+    rows = [(i, _text(rng, "aa", 60), "aa") for i in range(40)] + [(100 + i, _text(rng, "bb", 60), "bb") for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language_id.languages(df, F.col("doc_id") <= 100).collect()
+    assert all(r.lang_pred == r.lang and r.accepted for r in got)
+
+
+def test_one_text_does_not_set_the_limit_of_its_language(spark):
+    rows = [("aa", "aa", 1.0 + i % 2 / 10, 100.0) for i in range(4000)]
+    odd = [("aa", "bb", 9.0, 100.0), ("aa", "aa", 8.0, 100.0)]
+    schema = "lang string, lang_pred string, entropy double, size double"
+    mean, spread = language_id.entropy_limits(spark.createDataFrame(rows + odd, schema))["aa"]
+    assert abs(mean - 1.05) < 0.01 and 0.9 < spread < 1.1
+
+
 def test_next_character_probabilities_sum_to_one(spark):
     df = spark.createDataFrame([("abab aba ba", "aa"), ("bca cab", "bb")], "text string, lang string")
     models = language_id.learned_models(language_id.gram_counts(df).toPandas())
