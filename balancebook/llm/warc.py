@@ -125,25 +125,38 @@ def _find(file, start: int, size: int, marks: tuple[bytes, ...]) -> int:
     return size
 
 
-def _member(file, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and where it ends; raises if it is damaged."""
+def _until_error(unpacker, data: bytes) -> Iterator[bytes]:
+    """What ``data`` unpacks to before the byte at which it fails."""
+    for i in range(len(data)):
+        try:
+            yield unpacker.decompress(data[i : i + 1])
+        except zlib.error:
+            return
+
+
+def _member(file, start: int) -> tuple[bytes, int, str]:
+    """The content of the gzip member at ``start``, where it ends, and what is wrong if only a part could be unpacked."""
     file.seek(start)
     unpacker, parts, read = zlib.decompressobj(31), [], 0
     while not unpacker.eof:
         data = file.read(STEP)
         if not data:
-            raise ValueError("member breaks off")
+            return b"".join(parts), start + read, "member breaks off"
         read += len(data)
-        parts.append(unpacker.decompress(data))
-    return b"".join(parts), start + read - len(unpacker.unused_data)
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data))
+        except zlib.error as e:
+            return b"".join([*parts, *_until_error(before, data)]), start + read, str(e)
+    return b"".join(parts), start + read - len(unpacker.unused_data), ""
 
 
-def _header(data: bytes) -> tuple[dict[str, str], int, int]:
-    """Fields, start of the block and its length, of the record at the start of ``data``."""
-    end = data.find(b"\r\n\r\n")
-    if not data.startswith(VERSION) or end < 0:
+def _header(data: bytes, at: int = 0) -> tuple[dict[str, str], int, int]:
+    """Fields, start of the block and its length, of the record at ``at`` in ``data``."""
+    end = data.find(b"\r\n\r\n", at)
+    if not data.startswith(VERSION, at) or end < 0:
         raise ValueError("no record header")
-    lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     if not fields.get("content-length", "").isdigit():
         raise ValueError("no record length")
@@ -167,38 +180,68 @@ def _content(fields: dict[str, str], block: bytes, closing: bytes) -> dict:
     }
 
 
-def _records_at(file, start: int) -> tuple[list[dict], int]:
-    """The records of the member or the single plain record at ``start``, and where they end."""
+def _records_in(data: bytes, broken: str) -> list[dict]:
+    """The records of a member's content, and a row with ``problem`` for each damaged stretch between them.
+
+    In a ``broken`` member only records with a digest of their own can be trusted.
+    """
+    found, at, gap, problem = [], 0, None, ""
+    while at < len(data):
+        try:
+            fields, head, length = _header(data, at)
+            end = head + length
+            row = _content(fields, data[head:end], data[end : end + 4])
+            if broken and not fields.get("warc-block-digest", "").startswith("sha1:"):
+                raise ValueError(broken)
+        except ValueError as e:
+            gap, problem = (at, str(e)) if gap is None else (gap, problem)
+            at = data.find(VERSION, at + 1)
+            at = len(data) if at < 0 else at
+            continue
+        if gap is not None:
+            found.append({"problem": f"{problem} (unpacked bytes {gap} to {at})"})
+            gap = None
+        found.append(row)
+        at = end + 4
+    if not found and (broken or gap is not None):
+        raise ValueError(broken or problem)
+    if gap is not None and not broken:
+        found.append({"problem": f"{problem} (unpacked bytes {gap} to {len(data)})"})
+    return found
+
+
+def _records_at(file, start: int) -> tuple[list[dict], int, str]:
+    """The records of the member or the single plain record at ``start``, where they end, and what broke the member."""
     file.seek(start)
     data = file.read(1 << 16)
     if data.startswith(MEMBER):
-        data, end = _member(file, start)
-        found, at = [], 0
-        while at < len(data):
-            fields, head, length = _header(data[at:] if at else data)
-            block_end = at + head + length
-            found.append(_content(fields, data[at + head : block_end], data[block_end : block_end + 4]))
-            at = block_end + 4
-        return found, end
+        data, end, broken = _member(file, start)
+        return _records_in(data, broken), end, broken
     fields, head, length = _header(data)
     file.seek(start + head)
     block = file.read(length)
-    return [_content(fields, block, file.read(4))], start + head + length + 4
+    return [_content(fields, block, file.read(4))], start + head + length + 4, ""
 
 
 def salvage(file, size: int) -> Iterator[dict]:
-    """All readable records of an open archive in order, and a row with ``problem`` for each gap between them."""
+    """All readable records of an open archive in order, and a row with ``problem`` for each gap between them.
+
+    Records and gaps inside a gzip member have the member's position and length.
+    A member that breaks gives the records before the break and starts a gap.
+    """
     at, gap, problem = 0, None, ""
     while at < size:
         try:
-            found, end = _records_at(file, at)
-        except (ValueError, zlib.error) as e:
+            found, end, broken = _records_at(file, at)
+        except ValueError as e:
             gap, problem = (at, str(e)) if gap is None else (gap, problem)
             at = _find(file, at + 1, size, (MEMBER, VERSION))
             continue
         if gap is not None:
             yield {"position": gap, "length": at - gap, "problem": problem}
             gap = None
+        if broken:
+            gap, problem, end = at, broken, _find(file, at + 1, size, (MEMBER, VERSION))
         for r in found:
             yield {"position": at, "length": end - at, **r}
         at = end

@@ -170,6 +170,20 @@ def test_archives_give_pages_back(spark):
     assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_damage_in_a_member_of_several_records_costs_only_what_it_hits():
+    plain = [warc.record(f"r{i}", "u", os.urandom(3000).hex().encode(), None, "2020-01-01T00:00:00Z") for i in range(6)]
+    ends = np.cumsum([0, *map(len, plain)]).tolist()
+    # Deliberate damage: changed content in record 2, then an archive that breaks off in its last record.
+    changed = [p.replace(p[-100:-90], b"##########") if i == 2 else p for i, p in enumerate(plain)]
+    whole = gzip.compress(b"".join(changed))
+    for data, ids in ((whole, ["r0", "r1", "r3", "r4", "r5"]), (whole[:-200], ["r0", "r1", "r3", "r4"])):
+        found = list(warc.salvage(io.BytesIO(data), len(data)))
+        assert [r["record_id"] for r in found if "record_id" in r] == ids
+        problems = [r["problem"] for r in found if "problem" in r]
+        assert problems[0] == f"wrong block digest (unpacked bytes {ends[2]} to {ends[3]})"
+        assert problems[1:] == ([] if data is whole else ["member breaks off"])
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_damaged_archives_are_read_past_the_damage(packed):
     plain = [warc.record(f"r{i}", "u", bytes([65 + i]) * 3000 + os.urandom(50).hex().encode(), None, "2020-01-01T00:00:00Z") for i in range(6)]
