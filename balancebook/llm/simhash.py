@@ -50,14 +50,15 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and the fingerprint of the whole text as a signed long, one row per document."""
+    """doc_id, a hash of the text and the fingerprint of the whole text as a signed long, one row per document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": prints.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"], "fingerprint": prints.view(np.int64)})
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(run, "doc_id long, fingerprint long")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInPandas(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def _blocks(radius: int) -> list[int]:
@@ -150,6 +151,16 @@ def near_links(distinct: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """doc_id, text_hash, fingerprint, component and component_id of every row; two components may share a component_id."""
+    prints = saved(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    linked = components(near_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    groups = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(groups.join(names, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id for every row of ``docs`` (doc_id, text).
 
@@ -161,22 +172,20 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> Dat
     texts and texts without words have fingerprint zero and are linked like any
     other. A document without doc_id is linked too but names no component.
     """
-    prints = saved(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    linked = components(near_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    groups = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", _hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle_words, radius).select("doc_id", _hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document left of each group of near-copies, the one with the smallest doc_id.
 
-    Rows that repeat this doc_id are left out too. Documents without doc_id cannot be told apart and all stay.
+    Rows that repeat this doc_id and text are left out too; of different texts with
+    this doc_id in a group, one stays. Documents without doc_id cannot be told apart and all stay.
     """
-    first = near_copies(docs, shingle_words, radius).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = (
+        _grouped(docs, shingle_words, radius).where("doc_id = component_id")
+        .groupBy("component", "doc_id").agg(F.min("text_hash").alias("_hash")).drop("component")
+    )
+    kept = docs.withColumn("_hash", F.xxhash64("text")).join(first, ["doc_id", "_hash"], "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
     return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 

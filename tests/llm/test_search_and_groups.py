@@ -101,3 +101,10 @@ def test_near_copies_on_odd_texts(spark):
     left = simhash.one_of_each(df).collect()
     assert sorted(r.doc_id for r in left if r.doc_id) == sorted(set(groups.values())) and len(left) == len(set(groups.values())) + 1
     assert simhash.near_copies(df.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_doc_id_each_stay(spark):
+    texts = [" ".join(f"{x}{i}" for i in range(50)) for x in "abc"]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (3, texts[2])]
+    left = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [(1, texts[0]), (1, texts[1]), (3, texts[2])]
