@@ -15,7 +15,9 @@ from pathlib import Path
 
 import numpy as np
 
-KNOWN_WORDS = 900_000
+from balancebook.llm.worker import kept
+
+KNOWN_BYTES = 180 << 20  # memory for known words in each worker
 BATCH_CHARS = 1_000_000
 # A blank belongs to the word after it, and so does all white space before that blank.
 _SPACE_RUN = re.compile(r"\s ")
@@ -38,6 +40,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _words(self, text: str) -> list[str]:
         if self.drops_space:
@@ -49,12 +52,21 @@ class Encoder:
         words = [" " + w for w in rest]
         return [first, *words] if first else words
 
+    @staticmethod
+    def _bytes(words: list[str]) -> int:
+        """Memory that the words take here: each character and up to an id for it, and their entries."""
+        return 5 * sum(map(len, words)) + 150 * len(words)
+
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         words = [self._words(t) for t in texts]
         new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        more = self._bytes(new)
+        if self.known_bytes + more > KNOWN_BYTES:
             self.known.clear()
+            self.known_bytes = 0
             new = list(set().union(*words))
+            more = self._bytes(new)
+        self.known_bytes += more
         for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
         for w in words:
@@ -73,12 +85,6 @@ class Encoder:
         yield from self._encode(held)
 
 
-_ENCODERS: dict[int, Encoder] = {}
-
-
 def encoder(tokenizer_json: str) -> Encoder:
     """This worker's encoder for a tokenizer, kept between tasks with the words it knows."""
-    key = hash(tokenizer_json)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(tokenizer_json)
-    return _ENCODERS[key]
+    return kept(("encoder", hash(tokenizer_json)), lambda: Encoder(tokenizer_json))

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from balancebook.llm.storage import saved
+from balancebook.llm.worker import kept
 
 ORDER = 4
 DISCOUNT = 0.75
 LABELLED_DOCS = 1_000
-KNOWN_WORDS = 1_000_000
+KNOWN_BYTES = 180 << 20  # memory for known words in each worker
 # A document may lie as far above its language's usual cross-entropy as all but one in a thousand
 # labelled documents do, times a margin for what the sample has not seen.
 ACCEPTED_SHARE = 0.999
@@ -126,8 +127,13 @@ class WordScores:
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.known_bytes = 0
         self.scores = np.zeros((1 << 16, len(self.models.languages) + 1), np.float32)
 
+    def _bytes(self, words: set[str]) -> int:
+        """Memory that the words take here: their characters, their entry and their row of scores."""
+        return sum(map(len, words)) + (150 + 4 * self.scores.shape[1]) * len(words)
+
     def _add(self, words: list[str]) -> None:
         letters, owner = [], []
         for i, word in enumerate(words):
@@ -159,9 +165,10 @@ class WordScores:
         for i in range(0, len(texts), 200):
             words = [(t or "").lower().split() for t in texts[i : i + 200]]
             new = set().union(*words).difference(self.known)
-            if len(self.known) + len(new) > KNOWN_WORDS:
+            if self.known_bytes + self._bytes(new) > KNOWN_BYTES:
                 self._clear()
                 new = set().union(*words)
+            self.known_bytes += self._bytes(new)
             self._add(list(new))
             for j, w in enumerate(words, i):
                 if w:
@@ -170,15 +177,9 @@ class WordScores:
         return out
 
 
-_SCORES: dict[int, WordScores] = {}
-
-
 def _scores(key: int, models: LanguageModels) -> WordScores:
     """This worker's word scores, kept between tasks that use the same models."""
-    if key not in _SCORES:
-        _SCORES.clear()
-        _SCORES[key] = WordScores(models)
-    return _SCORES[key]
+    return kept(("word scores", key), lambda: WordScores(models))
 
 
 def labelled_sample(docs: DataFrame, learn: Column) -> DataFrame:
