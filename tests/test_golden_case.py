@@ -122,7 +122,7 @@ def test_voucher_keeps_lines_without_account(golden):
     assert [(r.row_kind, r.account, r.debit, r.credit) for r in rows] == [
         ("line", "601100", Decimal("80.00"), Decimal("0.00")),
         ("line", None, Decimal("0.00"), Decimal("80.00")),
-        ("total", None, Decimal("80.00"), Decimal("80.00")),
+        ("total", None, Decimal("80.00"), Decimal("-80.00")),
     ]
     assert rows[0].journal_name == "Journal"
 

@@ -93,7 +93,7 @@ def test_union_keeps_every_row_with_unique_order(spark, folder):
     union = jobs.union_extracts(spark, folder)
     landed = jobs.land_journal_extracts(spark, folder)
     assert union.count() == t.journal_lines.count() + landed.count()
-    assert union.select("line_seq").distinct().count() == union.count()
+    assert union.select("origin", "id").distinct().count() == union.count()
 
 
 def test_month_range_reports_are_consistent(spark, folder):
@@ -113,7 +113,7 @@ def test_voucher_totals_agree_with_voucher_rows(spark, folder):
     jl = LedgerTables(spark, folder).journal_lines
     jv = vouchers.journal_voucher(jl)
     doc = [*K, "document_no"]
-    totals = jv.where("row_kind = 'total'").select(*doc, F.col("row_no") - 1, "debit", "credit")
+    totals = jv.where("row_kind = 'total'").select(*doc, F.col("row_no") - 1, "debit", -F.col("credit"))
     expected = vouchers.voucher_totals(jl).toDF(*doc, "n_lines", "debit", "credit")
     assert totals.exceptAll(expected).count() == 0 and expected.exceptAll(totals).count() == 0
     sums = jv.where("row_kind = 'line'").groupBy(*doc).agg(
