@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancebook.llm import (
+    bpe_tree,
     encoding,
     language_id,
+    lexical,
     mixing,
     packing,
+    phrases,
     quality_model,
     quality_rules,
     sharding,
@@ -71,6 +74,26 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return token_store.token_digests(token_store.read_tokens(spark, path))
 
 
+def encoded_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Length and checksum of every document's token ids, and checksum of the text decoded from them."""
+    tokenizer = encoding.tokenizer_text(WORD_TOKENIZER)
+    found = bpe_tree.decoded(bpe_tree.encoded(documents(spark, tables), tokenizer), tokenizer)
+    return found.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def matching_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 10 documents that best match the words of each benchmark item."""
+    return lexical.ranked(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"), k=10)
+
+
+def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language's documents."""
+    return phrases.collocations(documents(spark, tables), min_count=10, longer_share=50, best=2000)
+
+
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page as its web archive record gives it back: payload size and digest, and what it revisits."""
     archives = warc.write_archives(spark.read.parquet(f"{tables}/pages.parquet"))
