@@ -30,7 +30,7 @@ from balancebook.operators.ordering import positions
 from balancebook.plans import balances, ledgers, partners, presentation, reconcile, vouchers
 from balancebook.scope import K, Scope
 from balancebook.session import shared_folder
-from balancebook.sources import export, ingest, listings, scans
+from balancebook.sources import export, ingest, listings, scans, workbooks
 from balancebook.sources.tables import LedgerTables
 
 
@@ -467,6 +467,19 @@ def parse_dates(spark, root) -> DataFrame:
     return ingest.parse_dates(_t(spark, root).raw_journal_rows)
 
 
+def ingest_workbooks(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Spreadsheet rows of the deposited workbooks as text cells.
+
+    All are decoded once, into ``cells`` below the output folder; unreadable
+    workbooks and missing columns are listed in ``problems`` beside it.
+    """
+    out = out_dir or run_folder(spark, "workbooks")
+    workbooks.workbook_cells(_t(spark, root).workbook_files).write.parquet(f"{out}/cells")
+    cells = spark.read.schema(workbooks.CELL_SCHEMA).parquet(f"{out}/cells")
+    workbooks.workbook_problems(cells).write.parquet(f"{out}/problems")
+    return workbooks.journal_cells(cells)
+
+
 def conform_schema(spark, root) -> DataFrame:
     """Uploaded rows with every typed cell converted, unparsable cells null."""
     return ingest.conform_schema(_t(spark, root).raw_journal_rows)

@@ -26,6 +26,7 @@ TABLE_NAMES = (
     "companies",
     "file_listings",
     "raw_journal_rows",
+    "workbook_files",
 )
 
 
@@ -82,3 +83,4 @@ class LedgerTables:
     companies = property(lambda self: self.table("companies"))
     file_listings = property(lambda self: self.table("file_listings"))
     raw_journal_rows = property(lambda self: self.table("raw_journal_rows"))
+    workbook_files = property(lambda self: self.table("workbook_files"))

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import io
 import os
+import re
 import tempfile
 import zipfile
 from xml.sax.saxutils import escape
 
+import pytest
 from pyspark.sql import functions as F
 
+from balancebook import LedgerTables, jobs
 from balancebook.sources import ingest
-from balancebook.sources.workbooks import JOURNAL_HEADERS, decode_workbook, raw_rows, read_workbooks
+from balancebook.sources.workbooks import (
+    JOURNAL_HEADERS,
+    decode_workbook,
+    journal_cells,
+    raw_rows,
+    read_workbooks,
+    workbook_cells,
+    workbook_problems,
+)
+from tests.conftest import tables_dir
 
 HEADERS = list(JOURNAL_HEADERS)
 
@@ -67,12 +80,50 @@ def _line(company, account, posting, amount, text):
 
 
 def test_decode_handles_types_gaps_and_errors():
-    content = build_workbook([HEADERS, _line("C01", 411100, 45359, 12.5, "Loyer – mars"), _line("C01", "#ERR", "5/1/2024", None, None)])
-    rows = decode_workbook("NEW_EXTRACTS/C01/2024/a.xlsx", content)
-    assert [r["source_row"] for r in rows] == [2, 3]
-    assert (rows[0]["account"], rows[0]["posting_date"], rows[0]["amount"], rows[0]["text"]) == ("411100", "45359", "12.5", "Loyer – mars")
-    assert rows[1].get("account") is None and rows[1]["posting_date"] == "5/1/2024" and rows[1].get("amount") is None
-    assert decode_workbook("x.xlsx", b"not a zip") == [{"source_file": "x.xlsx", "source_row": None, "status": "unreadable"}]
+    content = build_workbook([
+        HEADERS, _line("C01", 411100, 45359, 47721.800000000003, " Loyer – mars "), _line("C01", "#ERR", "5/1/2024", 1e-7, None),
+        [None] * 17, _line("C01", "0411100", None, 1e16, "_x0041_"),
+    ])
+    rows = decode_workbook(content)
+    assert [r["source_row"] for r in rows] == [2, 3, 5]
+    assert (rows[0]["account"], rows[0]["posting_date"], rows[0]["amount"], rows[0]["text"]) == ("411100", "45359", "47721.8", " Loyer – mars ")
+    assert (rows[1]["account"], rows[1]["amount"]) == ("#N/A", "0.0000001") and "text" not in rows[1]
+    assert (rows[2]["account"], rows[2]["amount"], rows[2]["text"]) == ("0411100", "10000000000000000", "A")
+
+
+def test_headers_in_any_order_and_absent_ones():
+    headers = [h for h in reversed(HEADERS) if h != "Reference"]
+    rows = decode_workbook(build_workbook([[*headers, "Devise"], [*headers, "XOF"], [*[None] * 16, "XOF"]]))
+    assert rows[0] == {"status": "missing_column", "missing": "reference"}
+    assert rows[1] == {"status": "ok", "source_row": 2, **{JOURNAL_HEADERS[h]: h for h in headers}}
+    assert len(rows) == 2
+
+
+def test_broken_files_are_listed_and_stop_nothing(spark):
+    good = build_workbook([HEADERS, _line("C01", 411100, 45359, 1, "a")])
+    # Made-up broken deposits: no file at all, a lock file, a web page, an archive, and workbooks cut off or damaged.
+    damaged = bytearray(good)
+    damaged[len(good) // 2 : len(good) // 2 + 40] = b"\x00" * 40
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as zf:
+        zf.writestr("readme.txt", "hello")
+    broken = [None, b"", b"\x05user", b"<html></html>", archive.getvalue(), good[:-30], good[: len(good) // 2], bytes(damaged)]
+    files = [(0, "D/C01/2024/good.xlsx", good)] + [(i, f"D/C01/2024/{i}.xlsx", b) for i, b in enumerate(broken, 1)]
+    cells = workbook_cells(spark.createDataFrame(files, "file_id long, path string, content binary"))
+    assert [(r.file_id, r.source_row, r.text) for r in journal_cells(cells).collect()] == [(0, 2, "a")]
+    assert sorted((r.file_id, r.issue) for r in workbook_problems(cells).collect()) == [(i, "unreadable") for i in range(1, 9)]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_deposits_are_read_whole(spark, table_set):
+    folder = tables_dir(table_set)
+    files = {r.file_id: bytes(r.content) for r in LedgerTables(spark, folder).workbook_files.collect()}
+    rows = jobs.ingest_workbooks(spark, folder).collect()
+    assert {r.file_id for r in rows} <= set(files) and len({(r.file_id, r.source_row) for r in rows}) == len(rows)
+    for r in rows:
+        assert any(v is not None for v in r[3:]) and r.source_row > 1
+        if r.amount and re.fullmatch(r"-?[\d.]+", r.amount):
+            assert len(r.amount.partition(".")[2]) <= 3
 
 
 def test_read_workbooks_then_land(spark):
