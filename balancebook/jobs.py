@@ -27,10 +27,11 @@ from balancebook.functions.columns import (
 from balancebook.operators import aggregates as agg
 from balancebook.operators import filters, joins
 from balancebook.operators.ordering import positions
-from balancebook.plans import balances, ledgers, partners, presentation, reconcile, vouchers
+from balancebook.plans import balances, journals, ledgers, partners, presentation, reconcile, statements, vouchers
+from balancebook.plans import requests as report_requests
 from balancebook.scope import K, Scope
 from balancebook.session import shared_folder
-from balancebook.sources import export, ingest, listings, scans, workbooks
+from balancebook.sources import copies, export, ingest, listings, scans, workbooks
 from balancebook.sources.tables import LedgerTables
 
 
@@ -375,6 +376,39 @@ def unbalanced_documents(spark, root) -> DataFrame:
     return vouchers.unbalanced_documents(_t(spark, root).journal_lines)
 
 
+def purchase_sales_journals(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
+    """Purchase and sales journal: invoice lines in date order with monthly subtotals and a total."""
+    return journals.purchase_sales_journals(_t(spark, root).journal_lines, _scope(m1, m2, companies, years))
+
+
+def income_statement(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
+    """Charges and income by account prefix and the net result, beside the previous year."""
+    return statements.income_statement(_t(spark, root), _scope(m1, m2, companies, years))
+
+
+def aged_partner_balances(spark, root, companies=None, years=None) -> DataFrame:
+    """What customers owe and vendors are owed at year end, by the age of the open charges."""
+    return partners.aged_partner_balances(_t(spark, root), _scope(1, 12, companies, years))
+
+
+# Review
+
+
+def reconcile_control_accounts(spark, root, companies=None, years=None) -> DataFrame:
+    """Control accounts month by month: general journal against vendor and customer ledgers."""
+    return reconcile.reconcile_control_accounts(_t(spark, root), _scope(1, 12, companies, years))
+
+
+def opening_continuity(spark, root, companies=None, years=None) -> DataFrame:
+    """Whether each year opens with the balances that the year before closed with."""
+    return statements.opening_continuity(_t(spark, root), _scope(1, 12, companies, years))
+
+
+def copied_extracts(spark, root) -> DataFrame:
+    """Extract files that are copies of another in their folder, with the amounts counted twice."""
+    return copies.copied_extracts(_t(spark, root).journal_lines)
+
+
 # Presentation
 
 
@@ -438,6 +472,11 @@ def stack_ledgers(spark, root, m1=1, m2=12, companies=None, years=None) -> DataF
     return presentation.stack_ledgers(sizes)
 
 
+def stack_partner_ledgers(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
+    """Start row of each partner's block on the consolidated vendor and customer sheets."""
+    return presentation.stack_partner_ledgers(partners.partner_block_sizes(_t(spark, root), _scope(m1, m2, companies, years)))
+
+
 def select_columns(spark, root) -> DataFrame:
     """Journal lines reduced to the 17 declared extract columns, keyed by line_seq and K."""
     jl = _t(spark, root).journal_lines
@@ -521,3 +560,13 @@ def changed_company_years(spark, root) -> DataFrame:
 def export_reports(spark, root, out_dir: str | None = None) -> DataFrame:
     """Write every report partitioned by company and year; returns the manifest of written outputs."""
     return export.export_reports(_t(spark, root), out_dir or run_folder(spark, "export"))
+
+
+def requested_reports(spark, root, requests: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Deliver a batch of report requests; returns each request with its row count and sums.
+
+    Without ``requests``, every report of every company for the second quarter of 2024.
+    """
+    t = _t(spark, root)
+    asked = report_requests.all_reports(t, 2024, 4, 6) if requests is None else requests
+    return report_requests.requested_reports(t, asked, out_dir or run_folder(spark, "requests"))

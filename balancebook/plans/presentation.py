@@ -107,6 +107,17 @@ def stack_ledgers(block_sizes: DataFrame) -> DataFrame:
     )
 
 
+def stack_partner_ledgers(block_sizes: DataFrame) -> DataFrame:
+    """Start row of each partner's block on its company-year's vendor or customer sheet, in text order of partner.
+
+    ``block_sizes``: partner_type, K, partner, n_rows; one row per partner, not per line.
+    """
+    sheet = ["partner_type", *K]
+    earlier = Window.partitionBy(*sheet).orderBy("partner").rowsBetween(Window.unboundedPreceding, -1)
+    start = 1 + F.coalesce(F.sum(F.col("n_rows") + BLOCK_GAP_ROWS).over(earlier), F.lit(0))
+    return block_sizes.select(*sheet, "partner", F.col("n_rows").cast("int").alias("n_rows"), start.cast("bigint").alias("start_row"))
+
+
 # French headers of the general ledger, in printed order; the row number comes last.
 LEDGER_HEADERS = {
     "company_code": "Code Entreprise",

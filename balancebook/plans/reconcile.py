@@ -1,15 +1,21 @@
-"""Reconciliation views: what the general reports leave out, and openings carried to a start month."""
+"""Reconciliation views: what the general reports leave out, openings carried to a start month, and control accounts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancebook.functions.columns import folder_company, money, sum_money, whole_units, zero
+from balancebook.functions.columns import credit_part, debit_part, folder_company, money, sum_money, whole_units, zero
 from balancebook.operators.aggregates import opening_by_account
 from balancebook.operators.joins import active_k
 from balancebook.scope import K, UNMAPPED_ACCOUNT, Scope
-from balancebook.sources.scans import in_period, scan_gl_opening, scan_gl_postings
+from balancebook.sources.scans import (
+    filed_under_own_company,
+    in_period,
+    scan_gl_opening,
+    scan_gl_postings,
+    scan_partner_postings,
+)
 from balancebook.sources.tables import LedgerTables
 
 
@@ -60,3 +66,28 @@ def carry_forward_balances(tables: LedgerTables, first_month: int = 1, scope: Sc
         F.coalesce(F.col("earlier"), zero()).alias("earlier"),
         money(F.col("open_balance") + F.coalesce(F.col("earlier"), zero())).alias("opening_at_start"),
     )
+
+
+def reconcile_control_accounts(tables: LedgerTables, scope: Scope = Scope()) -> DataFrame:
+    """Monthly debits and credits of each control account in the general journal beside those of the partner ledgers.
+
+    Control accounts are the accounts that partner lines stand on, in any
+    company and year. Both sides keep their cents here. Both are stacked and
+    summed in one aggregate, so a hot account shrinks before it is shuffled.
+    """
+    partner = scan_partner_postings(tables.partner_lines, scope).where(F.col("account").isNotNull())
+    every = scan_partner_postings(tables.partner_lines)
+    control = every.where(F.col("account").isNotNull()).select("account").distinct()
+    general = scope.narrow(tables.journal_lines).where(filed_under_own_company() & in_period(scope))
+    general = general.join(tables.dim(control, "partner_lines"), "account", "left_semi")
+    side = lambda lines, name: lines.select(
+        *K, "account", F.month("posting_date").alias("month"), F.lit(name).alias("side"), F.coalesce("amount", zero()).alias("amount")
+    )
+    sums = {
+        f"{name}_{kind}": sum_money(F.when(F.col("side") == name, part(F.col("amount")))).alias(f"{name}_{kind}")
+        for name in ("general", "partner")
+        for kind, part in (("debit", debit_part), ("credit", credit_part))
+    }
+    difference = (F.col("general_debit") - F.col("general_credit")) - (F.col("partner_debit") - F.col("partner_credit"))
+    stacked = side(general, "general").unionByName(side(partner, "partner"))
+    return stacked.groupBy(*K, "account", "month").agg(*sums.values()).withColumn("difference", money(difference))

@@ -9,6 +9,9 @@ never affects another cell or row.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,17 +214,32 @@ def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     rows.join(seen, keys, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
 
 
+# Per batch and file: its rows, whether some may have been landed before, and the batch's last line number.
+LOG_SCHEMA = "source_file string, n_rows bigint, seen_before boolean, last_line bigint, batch string, finished boolean"
+
+
+def _landed_before(table: DataFrame, files: DataFrame) -> DataFrame:
+    """The landed upload rows of ``files``, looked up in their own company-years only."""
+    folders = with_folder_keys(files).select("folder_company", "folder_year").distinct().collect()
+    places = [(F.col("company_code") == c) & (F.col("report_year") == y) for c, y in folders if c is not None and y is not None]
+    return table.where(reduce(Column.__or__, places, F.lit(False))).select(*UPLOAD_ROW)
+
+
 def write_landing(
     raw: DataFrame, table_path: str, quarantine_path: str, strict: bool = False, audit: DataFrame | None = None, audit_path: str | None = None
 ) -> DataFrame:
     """Land uploads: typed rows partitioned by company and year, misfiled rows set aside, problems listed.
 
-    Each table takes the upload rows that it does not have yet, so earlier deliveries
-    stay, and a rerun, also one after a stop halfway, adds only what is missing.
-    New lines are numbered after the table's last. By default a cell that does
-    not parse is landed as null (and reported by ``audit``, see ``ingest_audit``);
-    with ``strict`` the landing stops before writing anything. Returns the whole
-    landed table.
+    A log beside the table (``<table_path>_log``) has one row per landed file, so
+    a batch is compared with that and never reads the landed lines. Files enter
+    the log before their lines are written and are marked as finished after that.
+    Only a file that was left unfinished, or comes again with more rows, is
+    looked up in its own company-year, and just its missing rows are added. New
+    lines are numbered after the last batch's.
+
+    By default a cell that does not parse is landed as null (and reported by
+    ``audit``, see ``ingest_audit``); with ``strict`` the landing stops before
+    writing anything. Returns the whole landed table.
     """
     spark = raw.sparkSession
     if strict:
@@ -230,15 +248,40 @@ def write_landing(
         if count:
             listed = "; ".join(f"{r.source_file} {r.column}: {r.bad_cells}" for r in bad.limit(20).collect())
             raise UnparsableCells(f"{count} columns of files with cells that do not parse, such as {listed}")
-    landed = read_landed(spark, table_path)
-    last = landed.agg(F.max("line_seq")).first()[0] or 0
-    new = raw.join(landed.select(*UPLOAD_ROW), UPLOAD_ROW, "left_anti").select(*raw.columns)
+    log_path = f"{table_path}_log"
+    log = stored_rows(spark, log_path, LOG_SCHEMA)
+    last = log.agg(F.max("last_line")).first()[0]
+    unlogged = False
+    if last is None:  # nothing landed yet, or a table from before there was a log
+        last = read_landed(spark, table_path).agg(F.max("line_seq")).first()[0] or 0
+        unlogged = last > 0
+    known = log.groupBy("source_file").agg(F.coalesce(F.max(F.when(F.col("finished"), F.col("n_rows"))), F.lit(0)).alias("done"))
+    arrived = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
+    open_files = (
+        arrived.join(known, "source_file", "left").where(F.col("done").isNull() | (F.col("done") < F.col("n_rows")))
+        .select("source_file", "n_rows", (F.col("done").isNotNull() | F.lit(unlogged)).alias("seen_before"))
+    )
+    most, _ = split_misfiled(raw.join(open_files, "source_file", "left_semi"))
+    entry = open_files.withColumn("last_line", F.lit(last + most.count()))
+    batch = f"{log_path}/batch={uuid.uuid4().hex}"
+    entry.write.parquet(f"{batch}/finished=false")
+
+    files = spark.read.schema(entry.schema).parquet(f"{batch}/finished=false")
+    new = raw.join(files, "source_file", "left_semi")
+    again = files.where("seen_before")
+    repeated = not again.isEmpty()
+    if repeated:
+        new = new.join(_landed_before(read_landed(spark, table_path), again), UPLOAD_ROW, "left_anti").select(*raw.columns)
     rows = landed_rows(new).withColumn("line_seq", F.col("line_seq") + last)
     rows.write.mode("append").partitionBy("company_code", "report_year").parquet(table_path)
-    _, misfiled = split_misfiled(raw)
-    append_new(misfiled, quarantine_path, UPLOAD_ROW)
+    _, misfiled = split_misfiled(new)
+    if repeated:
+        append_new(misfiled, quarantine_path, UPLOAD_ROW)
+    else:
+        misfiled.write.mode("append").parquet(quarantine_path)
     if audit is not None and audit_path:
         append_new(audit, audit_path, ["source_file"])
+    files.write.parquet(f"{batch}/finished=true")
     return read_landed(spark, table_path)
 
 

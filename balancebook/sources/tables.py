@@ -45,6 +45,7 @@ class LedgerTables:
         self._frames = dict(frames or {})
         self._counts: dict[str, int] = {}
         self.broadcast_max_rows = broadcast_max_rows
+        self._whole: LedgerTables | None = None
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "LedgerTables":
@@ -57,7 +58,19 @@ class LedgerTables:
             self._frames[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
         return self._frames[name]
 
+    def narrowed(self, company_years: DataFrame) -> LedgerTables:
+        """The same tables with only the rows of ``company_years`` (distinct company_code and report_year)."""
+        by_year = ("journal_lines", "partner_lines", "opening_balances", "partner_openings")
+        keys = ["company_code", "report_year"]
+        part = LedgerTables(self.spark, self.root, self._frames, self.broadcast_max_rows)
+        part._frames |= {name: self.table(name).join(company_years, keys, "left_semi") for name in by_year}
+        part._whole = self
+        return part
+
     def row_count(self, name: str) -> int:
+        """Rows of a table; for narrowed tables those of the whole one, which bound them."""
+        if self._whole is not None:
+            return self._whole.row_count(name)
         if name not in self._counts:
             self._counts[name] = self.table(name).count()
         return self._counts[name]

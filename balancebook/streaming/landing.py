@@ -7,9 +7,9 @@ and year, and misfiled rows set aside. Audit rows per file go to one folder per
 micro-batch.
 
 The source records every file that it has read in the checkpoint and never
-drops one for its age. The landing takes only upload rows that the tables do not
-have yet: a batch that is replayed after a stop, or an upload sent again as
-another file, adds nothing. A file is read whole by one micro-batch.
+drops one for its age. The landing keeps a log of landed uploads and takes only
+rows that the tables do not have yet: a batch that is replayed after a stop, or an
+upload sent again as another file, adds nothing. A file is read whole by one micro-batch.
 """
 
 from __future__ import annotations

@@ -76,6 +76,46 @@ def test_later_deliveries_keep_earlier_ones(spark, scratch):
     assert sorted(spark.read.parquet(f"{scratch}/a").collect()) == sorted(audit.collect())
 
 
+def test_later_batches_do_not_read_landed_lines(spark, scratch, monkeypatch):
+    raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA)
+    looked_up = []
+    original = ingest._landed_before
+    monkeypatch.setattr(ingest, "_landed_before", lambda table, files: looked_up.append(files.collect()) or original(table, files))
+    first = F.col("source_file").endswith("upload_a.xlsx")
+    for part in (first, ~first, F.lit(True)):
+        landed = ingest.write_landing(raw.where(part), f"{scratch}/t", f"{scratch}/q")
+    assert landed.count() == 4 and not looked_up
+    # One file comes again with a row more: only that file is looked up, and only the row added.
+    longer = raw.where(first).unionByName(raw.where(first).limit(1).withColumn("source_row", F.lit(9)))
+    assert ingest.write_landing(longer, f"{scratch}/t", f"{scratch}/q").count() == 5
+    assert [[r.source_file[-6:] for r in files] for files in looked_up] == [["a.xlsx"]]
+
+
+def test_landing_after_a_stop_adds_only_what_is_missing(spark, scratch, monkeypatch):
+    raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:  # after the lines of one file are written, before the log is closed
+        m.setattr(ingest, "append_new", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            part = raw.where(F.col("source_file").endswith("upload_b.xlsx"))
+            ingest.write_landing(part, f"{scratch}/t", f"{scratch}/q", audit=ingest.mistyped_cells(part), audit_path=f"{scratch}/a")
+    landed = ingest.write_landing(raw, f"{scratch}/t", f"{scratch}/q").collect()
+    assert sorted((r.source_file[-6:], r.source_row) for r in landed) == [("a.xlsx", 2), ("a.xlsx", 3), ("b.xlsx", 2), ("c.xlsx", 2)]
+    assert len({r.line_seq for r in landed}) == 4
+    assert spark.read.parquet(f"{scratch}/q").count() == 1
+
+
+def test_a_table_without_a_log_is_continued(spark, scratch):
+    raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA)
+    first = raw.where(F.col("source_file").endswith("upload_a.xlsx"))
+    ingest.landed_rows(first).write.partitionBy("company_code", "report_year").parquet(f"{scratch}/t")
+    landed = ingest.write_landing(raw, f"{scratch}/t", f"{scratch}/q").collect()
+    assert sorted(r.line_seq for r in landed) == [1, 2, 3, 4]
+
+
 def test_a_change_within_a_second_is_seen(spark):
     path = "ALL_TRANSACTIONS/C01/2024/a.xlsx"
     rows = [(path, "2025-03-01 06:00:00", 10, "2025-01-01 10:00:00.100"), (path, "2025-03-08 06:00:00", 10, "2025-01-01 10:00:00.900")]
