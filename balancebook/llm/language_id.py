@@ -29,6 +29,7 @@ from balancebook.llm.worker import kept
 ORDER = 4
 DISCOUNT = 0.75
 LABELLED_DOCS = 1_000
+RANKED_SHARES = 64
 KNOWN_BYTES = 180 << 20  # memory for known words in each worker
 # A document may lie as far above its language's usual cross-entropy as all but one in a thousand
 # labelled documents do, times a margin for what the sample has not seen.
@@ -184,11 +185,12 @@ def _scores(key: int, models: LanguageModels) -> WordScores:
 
 def labelled_sample(docs: DataFrame, learn: Column) -> DataFrame:
     """text and lang of at most LABELLED_DOCS documents per language, chosen by a hash of doc_id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang")
-        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= LABELLED_DOCS).drop("n").distinct()
-    )
+    chosen = docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+    # A language may have most documents: the first of each share are found first, then the first of those.
+    for groups in (["lang", F.pmod("draw", F.lit(RANKED_SHARES))], ["lang"]):
+        first = F.row_number().over(Window.partitionBy(*groups).orderBy("draw", "doc_id"))
+        chosen = chosen.withColumn("n", first).where(F.col("n") <= LABELLED_DOCS).drop("n")
+    chosen = chosen.drop("draw").distinct()
     # At most LABELLED_DOCS short rows per language, so the texts need not be shuffled.
     texts = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     return saved(texts.select("text", "lang"), "labelled-texts")
@@ -275,3 +277,10 @@ def languages(docs: DataFrame, learn: Column) -> DataFrame:
     rest = docs.select(*(c for c in docs.columns if c not in FOUND))
     schema = StructType([*rest.schema.fields, *(StructField(n, t) for n, t in FOUND.items())])
     return rest.mapInArrow(predict, schema)
+
+
+def in_known_languages(docs: DataFrame, learn: Column) -> DataFrame:
+    """The rows of ``docs`` whose language is accepted, with ``lang`` set to it; all other columns stay as they are."""
+    own = {c: f"_own_{c}" for c in docs.columns if c in FOUND}
+    accepted = languages(docs.withColumnsRenamed(own), learn).where("accepted").withColumn("lang", F.col("lang_pred"))
+    return accepted.drop(*FOUND).withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns)

@@ -29,6 +29,7 @@ NEAREST_SHARE = 0.5
 WHOLE_SPREAD = 2.11
 LEAST_DOCS = 20  # five for each statistic
 STEPS = 3
+BROADCAST_GROUPS = 100_000  # rows of five numbers for each statistic at most
 MAX_DISTANCE = 36.0
 
 # Transformed statistics and the least standard deviation each is taken to have, so that a
@@ -138,9 +139,12 @@ def judged(docs: DataFrame) -> DataFrame:
     source, language, everyone = F.array("_lang", "_source"), F.array("_lang"), F.array().cast("array<string>")
     usual = rows.where(~F.col("base_failed")).select(F.explode(F.array(source, language, everyone)).alias("_group"), *STATISTICS)
     enough = saved(usual.groupBy("_group").count().where((F.col("count") >= LEAST_DOCS) | (F.size("_group") == 0)).select("_group"), "fitted-groups")
-    usual = usual.join(enough, "_group", "left_semi")
+    # One row per language and source: sent to all tasks while they are few, so that no group's rows meet in one task.
+    few = enough.count() <= BROADCAST_GROUPS
+    sent = lambda groups: F.broadcast(groups) if few else groups
+    usual = usual.join(sent(enough), "_group", "left_semi")
     for name, group in (("_by_source", source), ("_by_language", language)):
-        rows = rows.join(enough.withColumnRenamed("_group", name), group == F.col(name), "left")
+        rows = rows.join(sent(enough.withColumnRenamed("_group", name)), group == F.col(name), "left")
     rows = rows.withColumn("_group", F.coalesce("_by_source", "_by_language", everyone)).drop("_by_source", "_by_language")
 
     # Start: distance from the medians, each statistic by itself in units of its least deviation or quartile range.
@@ -149,10 +153,10 @@ def judged(docs: DataFrame) -> DataFrame:
     for x, (_, least) in STATISTICS.items():
         q = F.col(f"q_{x}")
         scaled = scaled + F.pow((F.col(x) - q[1]) / F.greatest(F.lit(least), (q[2] - q[0]) / 1.349), F.lit(2))
-    near = usual.join(starts, "_group").withColumn("distance", scaled)
+    near = usual.join(sent(starts), "_group").withColumn("distance", scaled)
     for _ in range(STEPS):
         limits = saved(near.groupBy("_group").agg(F.percentile_approx("distance", NEAREST_SHARE, 1000).alias("limit")), "distance-limits")
-        fit = _fitted(near.join(limits, "_group").where("distance <= limit"))
+        fit = sent(_fitted(near.join(sent(limits), "_group").where("distance <= limit")))
         near = _measured(usual, fit)
     return (
         _measured(rows, fit)
@@ -163,5 +167,7 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def passing(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, as they are."""
-    rejected = judged(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(rejected, (F.xxhash64("text") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    rejected = judged(docs).where(~F.col("kept")).select("doc_id", "text_hash").distinct().alias("rejected")
+    # Columns are named by their table, as ``docs`` may have any.
+    same = (F.xxhash64("docs.text") == F.col("rejected.text_hash")) & F.col("docs.doc_id").eqNullSafe(F.col("rejected.doc_id"))
+    return docs.alias("docs").join(rejected, same, "left_anti")

@@ -36,7 +36,8 @@ def stratified_shards(rows: DataFrame, source_col: str, shards: int, seed: int =
     drawn = drawn.withColumn("bucket", F.floor(F.col("draw") * buckets))
     ranked = running_total(drawn, ["stratum"], "bucket", [F.col("draw"), F.col("row")], F.lit(1), "rank")
     sizes = drawn.groupBy("stratum").agg(F.count("*").alias("size"))
-    share = (F.col("rank") + 0.5) / F.col("size")
+    # Each source starts at a place of its own within its first step, so that small sources spread out too.
+    share = (F.col("rank") + unit_hash(F.lit(seed), "stratum")) / F.col("size")
     spread = saved(
         ranked.drop("bucket").join(sizes, "stratum").withColumn("share", share)
         .withColumn("bucket", F.floor(F.col("share") * buckets)).select("row", "stratum", "draw", "share", "bucket"),

@@ -183,9 +183,12 @@ def one_of_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> Dat
     """
     first = (
         _grouped(docs, shingle_words, radius).where("doc_id = component_id")
-        .groupBy("component", "doc_id").agg(F.min("text_hash").alias("_hash")).drop("component")
+        .groupBy("component", "doc_id").agg(F.min("text_hash").alias("text_hash")).drop("component")
     )
-    kept = docs.withColumn("_hash", F.xxhash64("text")).join(first, ["doc_id", "_hash"], "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    # The row itself travels as one column, as ``docs`` may have columns of any name.
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    key = ["doc_id", "text_hash"]
+    kept = rows.join(first, key, "left_semi").dropDuplicates(key).select("row.*")
     return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
