@@ -488,6 +488,16 @@ def present_columns(spark, root, m1=1, m2=12, companies=None, years=None) -> Dat
     return presentation.printed_general_ledger(_t(spark, root), _scope(m1, m2, companies, years))
 
 
+def printed_vendor_ledger(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
+    """The vendor ledger with French column headers and printed amounts, dates and captions."""
+    return presentation.printed_partner_ledger(_t(spark, root), "vendor", _scope(m1, m2, companies, years))
+
+
+def printed_customer_ledger(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
+    """The customer ledger with French column headers and printed amounts, dates and captions."""
+    return presentation.printed_partner_ledger(_t(spark, root), "customer", _scope(m1, m2, companies, years))
+
+
 def apply_layout(spark, root, m1=1, m2=12, companies=None, years=None, layout: str = "CIV_LAYOUT") -> DataFrame:
     """The printed general ledger in a named layout (unknown names mean the default layout)."""
     return presentation.apply_layout(presentation.printed_general_ledger(_t(spark, root), _scope(m1, m2, companies, years)), layout)

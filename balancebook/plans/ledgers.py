@@ -227,21 +227,31 @@ def general_ledger(tables: LedgerTables, scope: Scope = Scope(), bank: bool = Fa
     return general_ledger_rows(tables, scope, bank).select(*GENERAL_COLUMNS)
 
 
-def partner_inputs(tables: LedgerTables, scope: Scope, partner_type: str):
+def partner_inputs(tables: LedgerTables, scope: Scope, partner_type: str, extra_columns: tuple[str, ...] = ()):
     """Partner spine (opening = signed total) and the lines of spine partners."""
     opening = scan_partner_opening(tables.partner_openings, scope, partner_type)
     spine = partner_spine(opening).select(*K, "partner", "name", F.col("total").alias("opening"))
-    lines = scan_partner_postings(tables.partner_lines, scope, partner_type)
+    lines = scan_partner_postings(tables.partner_lines, scope, partner_type, extra_columns)
     lines = lines.join(tables.dim(spine.select(*K, "partner", "opening"), "partner_openings"), [*K, "partner"], "inner")
     return spine, lines
 
 
+def partner_ledger_rows(
+    tables: LedgerTables,
+    partner_type: str,
+    scope: Scope = Scope(),
+    extra_values: dict[str, F.Column] | None = None,
+    extra_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Partner-ledger rows with ``extra_values`` (string expressions over the line's columns) filled on line rows."""
+    spine, lines = partner_inputs(tables, scope, partner_type, extra_columns)
+    values = {"label": F.coalesce(F.col("text"), F.col("reference"), F.lit("")), **(extra_values or {})}
+    return ledger_rows(spine, lines, "partner", scope, False, values, tables, "partner_openings")
+
+
 def partner_ledger(tables: LedgerTables, partner_type: str, scope: Scope = Scope()) -> DataFrame:
     """Ledger of each spine partner of the type having lines in the period; cents kept."""
-    spine, lines = partner_inputs(tables, scope, partner_type)
-    values = {"label": F.coalesce(F.col("text"), F.col("reference"), F.lit(""))}
-    rows = ledger_rows(spine, lines, "partner", scope, False, values, tables, "partner_openings")
-    return rows.select(*PARTNER_COLUMNS)
+    return partner_ledger_rows(tables, partner_type, scope).select(*PARTNER_COLUMNS)
 
 
 def running_balance(tables: LedgerTables, scope: Scope = Scope()) -> DataFrame:

@@ -21,6 +21,7 @@ from balancebook.functions.formatting import (
     french_month,
     month_key,
     period_text,
+    rounded_magnitude_text,
 )
 from balancebook.scope import K, UNMAPPED_ACCOUNT, Scope
 
@@ -286,6 +287,50 @@ def printed_general_ledger(tables, scope: Scope = Scope()) -> DataFrame:
     return present_columns(printed.select(*LEDGER_HEADERS, "report_year"))
 
 
+# The 14 printed columns of vendor and customer ledgers, in order, then what puts the rows in order.
+PARTNER_LEDGER_HEADERS = {
+    **{c: LEDGER_HEADERS[c] for c in (
+        "company_code", "company_name", "fiscal_year", "posting_date", "doc_type", "doc_type_name", "document_no", "reference",
+        "debit", "credit", "balance", "label", "offset_account", "counter_group_name",
+    )},
+    "partner": "partner",
+    "row_no": LEDGER_HEADERS["row_no"],
+}
+
+
+def printed_partner_ledger(tables, partner_type: str, scope: Scope = Scope()) -> DataFrame:
+    """Vendor or customer ledger rows as printed: text dates, amounts rounded to whole units, captions, French headers.
+
+    Opening and closing rows show the company name of the block's first line.
+    """
+    from balancebook.plans.ledgers import partner_ledger_rows
+    from balancebook.sources.scans import scan_partner_postings
+
+    extra = ("company_name", "fiscal_year", "doc_type", "doc_type_name", "offset_account")
+    values = {c: F.col(c).cast("string") for c in (*extra, "reference")} | {"counter_group_name": F.col("offset_account_name")}
+    rows = partner_ledger_rows(tables, partner_type, scope, values, extra)
+    blocks = (
+        scan_partner_postings(tables.partner_lines, scope, partner_type, ("company_name",))
+        .groupBy(*K, "partner")
+        .agg(F.min_by("company_name", F.struct("posting_date", "line_seq")).alias("block_company"), F.count(F.lit(1)).alias("n_lines"))
+    )
+    year, kind = F.col("report_year"), F.col("row_kind")
+    cells = {
+        "company_name": F.when(kind.isin("opening", "closing"), F.col("block_company")).otherwise(F.col("company_name")),
+        "label": F.when(kind == "opening", F.concat(F.lit("REPORT AU "), day_text(scope.start(year))))
+        .when(kind == "closing", F.concat(F.lit("SOLDE AU "), day_text(scope.end(year)))).otherwise(F.col("label")),
+        "doc_type": F.when(kind == "subtotal", french_month(F.col("month")))
+        .when(kind == "total", F.concat(F.col("n_lines").cast("string"), F.lit(" ligne(s)")))
+        .when(kind == "closing", F.lit("SOLDE")).otherwise(F.col("doc_type")),
+        "posting_date": F.when(kind == "subtotal", F.lit("Sous-Total")).when(kind == "total", F.lit("TOTAL")).otherwise(day_text(F.col("posting_date"))),
+        "debit": rounded_magnitude_text(F.col("debit")),
+        "credit": rounded_magnitude_text(F.col("credit")),
+        "balance": format_partner_balance(F.col("balance")),
+    }
+    printed = rows.join(tables.dim(blocks, "partner_lines"), [*K, "partner"], "left").withColumns(cells)
+    return present_columns(printed.select(*PARTNER_LEDGER_HEADERS, "report_year"), PARTNER_LEDGER_HEADERS)
+
+
 def present_columns(df: DataFrame, headers: dict[str, str] = LEDGER_HEADERS) -> DataFrame:
     """Rename the known columns to their French headers; other columns keep their names."""
     return df.select(*[F.col(c).alias(headers.get(c, c)) for c in df.columns])

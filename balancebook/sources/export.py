@@ -34,6 +34,14 @@ def report_builders(scope: Scope = Scope()) -> dict[str, Callable[[LedgerTables]
     }
 
 
+def by_company_year(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by company and year before they are written, so that the number of files follows their size.
+
+    Spark splits a company-year that is too large for one task and puts small ones together.
+    """
+    return rows.hint("rebalance", *map(F.col, K))
+
+
 def company_years(tables: LedgerTables, scope: Scope = Scope()) -> DataFrame:
     """Every company-year present in any input table."""
     parts = [
@@ -68,7 +76,7 @@ def export_reports(
     for name in names:
         path = f"{out_dir}/{name}"
         report = builders[name](tables)
-        report.write.mode("overwrite").partitionBy(*K).format(file_format).save(path)
+        by_company_year(report).write.mode("overwrite").partitionBy(*K).format(file_format).save(path)
         # Read back with the report's schema: a report without rows leaves no data files.
         written = spark.read.schema(report.schema).format(file_format).load(path)
         counts = written.groupBy(*K).agg(F.count(F.lit(1)).alias("row_count"))

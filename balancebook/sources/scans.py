@@ -80,8 +80,12 @@ def scan_gl_postings(journal_lines: DataFrame, scope: Scope = Scope(), extra_col
     )
 
 
-def scan_partner_postings(partner_lines: DataFrame, scope: Scope = Scope(), partner_type: str | None = None) -> DataFrame:
-    """Vendor and customer lines of the scope; partner set, amounts keep their cents."""
+def scan_partner_postings(
+    partner_lines: DataFrame, scope: Scope = Scope(), partner_type: str | None = None, extra_columns: tuple[str, ...] = ()
+) -> DataFrame:
+    """Vendor and customer lines of the scope; partner set, amounts keep their cents.
+
+    ``extra_columns`` are passed through as stored (for printed reports)."""
     pl = scope.narrow(partner_lines)
     if partner_type is not None:
         pl = pl.where(F.col("partner_type") == partner_type)
@@ -99,6 +103,7 @@ def scan_partner_postings(partner_lines: DataFrame, scope: Scope = Scope(), part
         empty_to_null(F.col("text")).alias("text"),
         empty_to_null(F.col("reference")).alias("reference"),
         "offset_account_name",
+        *extra_columns,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from balancebook.plans import ledgers, partners
+from balancebook.plans import ledgers, partners, presentation
 from balancebook.sources.tables import LedgerTables
 from tests.golden import PARTNER_LINES_SCHEMA, PARTNER_OPENINGS_SCHEMA
 
@@ -55,6 +55,25 @@ def test_vendor_ledger(spark):
     ]
 
 
+def test_printed_vendor_ledger(spark):
+    printed = presentation.printed_partner_ledger(_tables(spark), "vendor")
+    assert printed.columns == [
+        "Code Entreprise", "Nom Entreprise", "Année Fiscale", "Date", "Type de pièce", "Désignation Type de pièce", "Pièce", "Référence",
+        "Débit", "Crédit", "Solde", "Libellé", "Contrepartie IFRS", "Contrepartie IFRS Desc", "partner", "Ligne", "report_year"]
+    rows = printed.orderBy("Ligne").collect()
+    assert [tuple(r)[3:5] + tuple(r)[8:12] for r in rows] == [
+        ("01/01/2024", None, None, None, "C 200", "REPORT AU 01/01/2024"),
+        ("05/01/2024", "KZ", "50", "0", "C 150", "Facture"),
+        ("20/01/2024", "KZ", "0", "30", "C 180", "REF2"),
+        ("Sous-Total", "Janvier", "50", "30", "C 180", None),
+        ("01/03/2024", "KZ", "10", "0", "C 170", ""),
+        ("Sous-Total", "Mars", "10", "0", "C 170", None),
+        ("TOTAL", "3 ligne(s)", "60", "30", "C 170", None),
+        ("31/12/2024", "SOLDE", None, None, "C 170", "SOLDE AU 31/12/2024")]
+    assert tuple(rows[1])[:3] == ("C01", "Compagnie Une", "2024") and tuple(rows[1])[12:14] == ("G1", "Banque")
+    assert rows[0]["Nom Entreprise"] == rows[-1]["Nom Entreprise"] == "Compagnie Une"
+
+
 def test_vendor_balance(spark):
     rows = {(r.row_kind, r.partner): r for r in partners.partner_balance(_tables(spark), "vendor").collect()}
     m = ["open_debit", "open_credit", "move_debit", "move_credit", "cum_debit", "cum_credit", "close_debit", "close_credit"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from balancebook.plans import balances
 from balancebook.plans.refresh import read_store, refresh_trial_balance, write_trial_balance_store
 from balancebook.sources import ingest
-from balancebook.sources.export import export_reports
+from balancebook.sources.export import by_company_year, export_reports
 from balancebook.sources.listings import changed_company_years
 from balancebook.sources.tables import LedgerTables
 from balancebook.streaming.landing import RAW_SCHEMA, LandingPaths, run_landing_until_idle
@@ -231,3 +231,16 @@ def test_audit_lists_unreadable_missing_and_mistyped(spark):
     assert rows[("upload_b.xlsx", "mistyped", "posting_date")] == 1
     assert rows[("upload_b.xlsx", "mistyped", "amount")] == 1
     assert not any(k[0] == "upload_a.xlsx" and k[1] == "mistyped" for k in rows)
+
+
+def test_files_of_an_export_follow_its_size(spark, scratch):
+    lines = spark.range(0, 4000, 1, 8).selectExpr("concat('C', id % 3) company_code", "cast(2020 + id % 2 as int) report_year", "id")
+    by_company_year(lines).write.partitionBy("company_code", "report_year").parquet(f"{scratch}/small")
+    assert len(list(Path(scratch, "small").rglob("*.parquet"))) == 6  # eight tasks, but one file for each company and year
+    advised = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(advised, "4k")
+    try:
+        by_company_year(lines).write.partitionBy("company_code", "report_year").parquet(f"{scratch}/large")
+    finally:
+        spark.conf.unset(advised)
+    assert len(list(Path(scratch, "large").rglob("*.parquet"))) > 6
