@@ -27,7 +27,7 @@ from balancebook.functions.columns import (
 from balancebook.operators import aggregates as agg
 from balancebook.operators import filters, joins
 from balancebook.operators.ordering import positions
-from balancebook.plans import balances, journals, ledgers, partners, presentation, reconcile, statements, vouchers
+from balancebook.plans import balances, cash, journals, ledgers, partners, presentation, reconcile, statements, vouchers
 from balancebook.plans import requests as report_requests
 from balancebook.scope import K, Scope
 from balancebook.session import shared_folder
@@ -391,6 +391,19 @@ def aged_partner_balances(spark, root, companies=None, years=None) -> DataFrame:
     return partners.aged_partner_balances(_t(spark, root), _scope(1, 12, companies, years))
 
 
+def cash_flow(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
+    """Where the money on the bank accounts came from and went to, per month."""
+    return cash.cash_flow(_t(spark, root), _scope(m1, m2, companies, years))
+
+
+def close_year(spark, root, companies=None, years=None, result_account: str = "130000", out_dir: str | None = None) -> DataFrame:
+    """Close each year: the next year's openings, also stored as a table ``opening_balances.parquet`` for its reports."""
+    closed = statements.close_year(_t(spark, root), _scope(1, 12, companies, years), result_account)
+    path = f"{out_dir or run_folder(spark, 'closing')}/opening_balances.parquet"
+    statements.as_opening_rows(closed).write.parquet(path)
+    return spark.read.parquet(path).select(*closed.columns)
+
+
 # Review
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 from balancebook import LedgerTables, Scope
-from balancebook.plans import journals, partners, presentation, reconcile, statements
+from balancebook.plans import balances, cash, journals, partners, presentation, reconcile, statements
 from balancebook.sources.copies import copied_extracts
 from tests.golden import (
     JOURNAL_SCHEMA,
@@ -131,3 +131,29 @@ def test_copies_hold_the_same_lines_in_any_order(spark):
     elsewhere = [(100 + i, day, d, account, amount, "SA", "a", 2025) for i, (d, account, amount) in enumerate(a)]
     found = copied_extracts(journal(spark, rows + elsewhere)).collect()
     assert [tuple(r) for r in found] == [(FILE.format(2024, "a - Copie"), FILE.format(2024, "a"), 4, Decimal("21.00"), Decimal("4.00"))]
+
+
+def test_other_lines_of_a_document_explain_bank_movements(spark):
+    lines = journal(spark, [
+        (1, date(2024, 1, 5), "A", "521001", 100, "SA"), (2, date(2024, 1, 5), "A", "701100", -90, "SA"), (3, date(2024, 1, 5), "A", "411101", -4, "SA"),
+        (4, date(2024, 2, 5), "B", "521001", -30, "SA"), (5, date(2024, 3, 1), "B", "601100", 30, "SA"), (6, date(2024, 2, 5), None, "521001", 5, "SA"),
+        (7, date(2024, 2, 5), None, "601100", -5, "SA"), (8, date(2024, 2, 5), "C", "601100", 7, "SA")])
+    base = tables(spark)
+    t = LedgerTables.from_frames(spark, journal_lines=lines, account_chart=base.account_chart, bank_codes=base.bank_codes)
+    assert {(r.month, r.row_kind, r.code, r.name): amounts(r, "inflow", "outflow", "net") for r in cash.cash_flow(t).collect()} == {
+        (1, "flow", "70", "Ventes"): (90, 0, 90), (1, "flow", "41", "Clients"): (4, 0, 4), (1, "total", None, None): (100, 0, 100),
+        (1, "unexplained", None, None): (6, 0, 6), (2, "total", None, None): (5, 30, -25), (2, "unexplained", None, None): (0, 25, -25),
+        (3, "flow", "60", None): (0, 30, -30), (3, "total", None, None): (0, 0, 0), (3, "unexplained", None, None): (30, 0, 30)}
+
+
+def test_closed_years_open_the_next(spark):
+    t = tables(spark)
+    closed = statements.close_year(t)
+    rows = {(r.account, r.group_account): float(r.debit - r.credit) for r in closed.collect()}
+    assert rows[("130000", None)] == -3420 and rows[("701100", "G700")] == 0 and rows[("601100", "G600")] == 0
+    assert rows[("411101", "G410")] == -300 and rows[("411101", "G411")] == 1300 and rows[(None, "G999")] == 70
+    # All openings but those of charges and income, and all lines with an account.
+    assert sum(rows.values()) == (-5000 + 1200 + 300 - 400 + 3900 + 50 + 70) + 80
+    following = LedgerTables.from_frames(spark, opening_balances=statements.as_opening_rows(closed), account_chart=t.account_chart,
+                                         journal_lines=journal(spark, [(1, date(2025, 1, 5), "A", "411101", 1, "SA")]))
+    assert {r.account: float(r.close_debit) for r in balances.closing_balances(following).collect()}["411101"] == 1001
