@@ -15,6 +15,7 @@ query, which a window ranks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -110,7 +111,8 @@ def top_k(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column, k:
     id. Rows whose id or vector is null or empty, or whose vector holds a null
     or non-finite component, take no part; vectors meet only vectors of their
     own length. A query with fewer than ``k`` candidates gets them all, an
-    empty table gives no rows, and repeated query rows are answered each.
+    empty table gives no rows, and repeated query rows are answered each. Finite
+    components too large for exact scores raise an error.
     """
     clean = F.col("vector").isNotNull() & F.col("id").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
@@ -124,8 +126,10 @@ def top_k(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column, k:
     )
     size = queries.agg(F.sum(F.length("query_vectors"))).first()[0] or 0
     chunks = rows.drop("asks").mapInPandas(pack, _CHUNK)
-    # The queries are a stated set: broadcast while their measured size allows it, else a shuffled join.
-    met = chunks.join(F.broadcast(queries) if size <= BROADCAST_BYTES else queries, "dims")
+    # The queries are a stated set, sent to the tasks in slices of bounded size: candidates are read once for each and never shuffled.
+    slices = max(1, -(-size // BROADCAST_BYTES))
+    slice_of = F.pmod(F.xxhash64("block"), F.lit(slices))
+    met = reduce(DataFrame.unionByName, (chunks.join(F.broadcast(queries.where(slice_of == i)), "dims") for i in range(slices)))
     found = met.mapInPandas(_searcher(k), "block long, query long, query_id long, vec_id long, score long")
     ranked = Window.partitionBy("block", "query").orderBy(F.desc("score"), "vec_id")
     return (

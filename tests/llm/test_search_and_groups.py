@@ -28,7 +28,9 @@ def _connected(nodes, links):
     return {n: root(n) for n in nodes}
 
 
-def test_top_k_equals_brute_force_with_ties_and_broken_vectors(spark):
+@pytest.mark.parametrize("slice_bytes", [32 << 20, 3000])
+def test_top_k_equals_brute_force_with_ties_and_broken_vectors(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(topk, "BROADCAST_BYTES", slice_bytes)
     rng = np.random.default_rng(3)
     centres = rng.normal(0, 0.3, (5, 40))
     rows = [(i, (centres[i % 5] + rng.normal(0, 0.05, 40)).tolist()) for i in range(300)]
