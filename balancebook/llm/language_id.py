@@ -29,7 +29,7 @@ from balancebook.llm.worker import kept
 ORDER = 4
 DISCOUNT = 0.75
 LABELLED_DOCS = 1_000
-RANKED_SHARES = 64
+RANKED_TIMES = 3  # rows ranked for each one wanted, on average
 KNOWN_BYTES = 180 << 20  # memory for known words in each worker
 # A document may lie as far above its language's usual cross-entropy as all but one in a thousand
 # labelled documents do, times a margin for what the sample has not seen.
@@ -185,12 +185,15 @@ def _scores(key: int, models: LanguageModels) -> WordScores:
 
 def labelled_sample(docs: DataFrame, learn: Column) -> DataFrame:
     """text and lang of at most LABELLED_DOCS documents per language, chosen by a hash of doc_id."""
-    chosen = docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
-    # A language may have most documents: the first of each share are found first, then the first of those.
-    for groups in (["lang", F.pmod("draw", F.lit(RANKED_SHARES))], ["lang"]):
-        first = F.row_number().over(Window.partitionBy(*groups).orderBy("draw", "doc_id"))
-        chosen = chosen.withColumn("n", first).where(F.col("n") <= LABELLED_DOCS).drop("n")
-    chosen = chosen.drop("draw").distinct()
+    labelled = docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+    # A language may have most documents. The lowest draws are wanted, so those far above them go before any are ranked.
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    low = (F.col("draw") / 2.0**64 + 0.5) * F.col("size") < RANKED_TIMES * LABELLED_DOCS
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    chosen = (
+        labelled.join(F.broadcast(sizes), "lang").where(low)  # one row per language
+        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= LABELLED_DOCS).select("doc_id", "lang").distinct()
+    )
     # At most LABELLED_DOCS short rows per language, so the texts need not be shuffled.
     texts = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     return saved(texts.select("text", "lang"), "labelled-texts")

@@ -145,3 +145,14 @@ def test_languages_of_held_out_documents(spark):
     found = language_id.languages(docs, F.col("doc_id") % 2 == 0).where("doc_id % 2 = 1 and length(text) > 50")
     right = found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0]
     assert right > 0.95
+
+
+def test_labelled_sample_has_the_lowest_draws_of_each_language(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "LABELLED_DOCS", 100)
+    rows = [(i, f"text {i}", "a" if i % 9 else "b") for i in range(5000)] + [(9000, "few", "c"), (9001, "none", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
+    lowest = {}
+    for r in docs.where("lang is not null").select("text", "lang", F.xxhash64("doc_id").alias("draw")).orderBy("draw").collect():
+        lowest.setdefault(r.lang, []).append(r.text)
+    want = sorted((t, lang) for lang, texts in lowest.items() for t in texts[:100])
+    assert sorted(map(tuple, language_id.labelled_sample(docs, F.lit(True)).collect())) == want
