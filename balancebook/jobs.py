@@ -27,11 +27,11 @@ from balancebook.functions.columns import (
 from balancebook.operators import aggregates as agg
 from balancebook.operators import filters, joins
 from balancebook.operators.ordering import positions
-from balancebook.plans import balances, cash, journals, ledgers, partners, presentation, reconcile, statements, vouchers
+from balancebook.plans import balances, cash, journals, ledgers, partners, presentation, reconcile, settlement, statements, vouchers
 from balancebook.plans import requests as report_requests
 from balancebook.scope import K, Scope
 from balancebook.session import shared_folder
-from balancebook.sources import copies, export, ingest, listings, scans, workbooks
+from balancebook.sources import copies, deposits, export, ingest, listings, scans, workbooks
 from balancebook.sources.tables import LedgerTables
 
 
@@ -391,6 +391,11 @@ def aged_partner_balances(spark, root, companies=None, years=None) -> DataFrame:
     return partners.aged_partner_balances(_t(spark, root), _scope(1, 12, companies, years))
 
 
+def match_payments(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
+    """Which payment settled which invoice of each vendor and customer, oldest first, and after how many days."""
+    return settlement.match_payments(_t(spark, root), _scope(m1, m2, companies, years))
+
+
 def cash_flow(spark, root, m1=1, m2=12, companies=None, years=None) -> DataFrame:
     """Where the money on the bank accounts came from and went to, per month."""
     return cash.cash_flow(_t(spark, root), _scope(m1, m2, companies, years))
@@ -542,6 +547,14 @@ def ingest_workbooks(spark, root, out_dir: str | None = None) -> DataFrame:
     return workbooks.journal_cells(cells)
 
 
+def post_deposits(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Take the deposited workbooks into the journal; returns the rebuilt trial balances of the company-years they touch."""
+    out = out_dir or run_folder(spark, "deposits")
+    t = _t(spark, root)
+    cells = deposits.decoded_once(spark, t.workbook_files, f"{out}/cells/{uuid.uuid4().hex}")
+    return deposits.post_deposits(t, out, f"{out}/trial_balance", cells)
+
+
 def conform_schema(spark, root) -> DataFrame:
     """Uploaded rows with every typed cell converted, unparsable cells null."""
     return ingest.conform_schema(_t(spark, root).raw_journal_rows)

@@ -67,6 +67,10 @@ class LedgerTables:
         part._whole = self
         return part
 
+    def replaced(self, **frames: DataFrame) -> LedgerTables:
+        """The same tables with ``frames`` in place of those of their names."""
+        return LedgerTables(self.spark, self.root, self._frames | frames, self.broadcast_max_rows)
+
     def row_count(self, name: str) -> int:
         """Rows of a table; for narrowed tables those of the whole one, which bound them."""
         if self._whole is not None:

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from balancebook import LedgerTables, jobs
-from balancebook.sources import ingest
+from balancebook.plans import balances
+from balancebook.sources import deposits, ingest
 from balancebook.sources.workbooks import (
     JOURNAL_HEADERS,
     decode_workbook,
@@ -24,6 +25,7 @@ from balancebook.sources.workbooks import (
     workbook_problems,
 )
 from tests.conftest import tables_dir
+from tests.golden import tables
 
 HEADERS = list(JOURNAL_HEADERS)
 
@@ -145,3 +147,35 @@ def test_read_workbooks_then_land(spark):
         "C01", 2024, "411100", "2024-03-08", "13.00")
     _, misfiled = ingest.split_misfiled(raw)
     assert misfiled.select(F.col("company_code")).collect()[0][0] == "C02"
+
+
+def test_deposits_enter_the_journal_once(spark):
+    base = tables(spark)
+    rows = [_line("C01", "411101", "2024-03-05", 250, "sale"), _line("C01", "411101", "2024-03-05", 250, "sale"),
+            _line("C01", "411101", "2023-03-05", 9, "another year"), _line("C02", "411101", "2024-03-05", 7, "another company")]
+    files = spark.createDataFrame(
+        [(1, "DEPOSITS/C01/2024/a.xlsx", bytearray(build_workbook([HEADERS, *rows]))), (2, "DEPOSITS/C01/2024/b.xlsx", bytearray(b"broken"))],
+        "file_id bigint, path string, content binary")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cells = workbook_cells(files)
+    before = {r.code: r for r in balances.trial_balance(base).where("row_kind = 'account'").collect()}
+    for _ in range(2):  # a repeated run adds nothing
+        found = deposits.post_deposits(base, folder, f"{folder}/store", cells).where("row_kind = 'account'").collect()
+        after = {r.code: r for r in found}
+        assert after.keys() == before.keys() and len(found) == len(after)
+        assert {c: r.move_debit - before[c].move_debit for c, r in after.items() if r != before[c]} == {"411101": 500}
+    assert [r.text for r in spark.read.parquet(f"{folder}/quarantine").collect()] == ["another company"]
+    assert [(r.source_file, r.issue) for r in spark.read.parquet(f"{folder}/problems").collect()] == [("DEPOSITS/C01/2024/b.xlsx", "unreadable")]
+    assert deposits.with_deposits(base, folder).journal_lines.count() == base.journal_lines.count() + 3
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_posted_balances_are_those_of_both_journals(spark, table_set):
+    folder = tables_dir(table_set)
+    posted = jobs.post_deposits(spark, folder)
+    t = LedgerTables(spark, folder)
+    lines = ingest.landed_rows(raw_rows(workbook_cells(t.workbook_files)))
+    both = t.replaced(journal_lines=t.journal_lines.unionByName(lines))
+    want = balances.trial_balance(both).join(lines.select("company_code", "report_year").distinct(), ["company_code", "report_year"], "left_semi")
+    assert sorted(map(str, posted.collect())) == sorted(map(str, want.select(*posted.columns).collect()))
+    assert posted.count() > 0
