@@ -32,6 +32,7 @@ from balancebook.plans import requests as report_requests
 from balancebook.scope import K, Scope
 from balancebook.session import shared_folder
 from balancebook.sources import copies, deposits, export, ingest, listings, scans, workbooks
+from balancebook.sources import report_workbooks as workbook_delivery
 from balancebook.sources.tables import LedgerTables
 
 
@@ -598,6 +599,11 @@ def export_reports(spark, root, out_dir: str | None = None) -> DataFrame:
     return export.export_reports(_t(spark, root), out_dir or run_folder(spark, "export"))
 
 
+def report_workbooks(spark, root, out_dir: str | None = None) -> DataFrame:
+    """Deliver every report as Excel workbooks, one per company and year and million rows; returns them with their bytes."""
+    return workbook_delivery.report_workbooks(_t(spark, root), out_dir or run_folder(spark, "delivery"))
+
+
 def requested_reports(spark, root, requests: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
     """Deliver a batch of report requests; returns each request with its row count and sums.
 

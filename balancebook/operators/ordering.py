@@ -149,3 +149,31 @@ def positions(
 ) -> DataFrame:
     """1-based position of each row within ``keys`` in ``order`` (a skew-proof row_number)."""
     return running_totals(df, keys, order, {name: F.lit(1).cast("bigint")}, nullable_keys, chunk_bits)
+
+
+def positions_by_sort(df: DataFrame, keys: list[str], order: list[str], path: str, name: str = "position") -> DataFrame:
+    """1-based position of each row within ``keys`` in any ``order`` (ascending, nulls last).
+
+    The rows are sorted over all tasks and stored in the new folder ``path``.
+    Each file then holds one stretch of the order, so a position is the row's
+    place in its file plus the rows of its group in earlier files. The window
+    below sees one row per group and file, however large a group is. Rows that
+    are equal in ``keys`` and ``order`` follow one another as they are stored.
+    """
+    df.orderBy(*[F.col(c).asc_nulls_last() for c in [*keys, *order]]).write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__index")
+    )
+    stretches = stored.groupBy("__file", *keys).agg(F.count(F.lit(1)).alias("__rows"), F.min("__index").alias("__first"))
+    # File names carry the number of the task that wrote them, then that of the task's file.
+    task = F.regexp_extract("__file", r"part-(\d+)", 1).cast("int")
+    earlier = Window.partitionBy(*keys).orderBy(task, F.length("__file"), "__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stretches.select(
+        F.col("__file").alias("__of_file"),
+        *[F.col(k).alias(f"__of_{k}") for k in keys],
+        (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__offset"),
+    )
+    same = F.col("__file") == F.col("__of_file")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"__of_{k}"))
+    return stored.join(offsets, same).select(*df.columns, (F.col("__index") + F.col("__offset")).alias(name))
