@@ -112,12 +112,15 @@ def _blocks_of_slots(seed: int):
     return number
 
 
-def mixture(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
+def mixture(
+    streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0, shard_slots: int = SHARD_SLOTS
+) -> DataFrame:
     """The mixture as word ranges: source_number, shard, slot, pass, stream_start, word_from, word_to.
 
     ``streams`` has source_number, stream_start (words of the source before the
     document) and size; ``targets`` comes from ``source_targets``. ``pass`` counts
-    how often the source has come up before. Empty documents give no ranges.
+    how often the source has come up before. An output shard gets ``shard_slots`` blocks
+    on average. Empty documents give no ranges.
     """
     blocks = F.ceil(F.col("source_size") / block_words)
     passes = F.floor(F.col("target") / F.col("source_size"))
@@ -128,7 +131,7 @@ def mixture(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WOR
     total = quotas.agg(F.sum("slots")).first()[0] or 0
     slots = (
         quotas.select("source_number", "slots")
-        .mapInPandas(_drawn_slots(seed, SHARD_SLOTS, total), "source_number long, shard long, first long, count long")
+        .mapInPandas(_drawn_slots(seed, shard_slots, total), "source_number long, shard long, first long, count long")
         .repartition("source_number", "shard")
         .join(quotas.select("source_number", "blocks"), "source_number")
         .select("source_number", "shard", "blocks", F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
@@ -166,22 +169,27 @@ def source_streams(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame
     return saved(streams, "source-streams"), targets
 
 
-def mixed_words(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """How many words of each document the mixture takes: doc_id, size, source_size, target, taken.
+def mixed_words(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """How many words of each document the mixture takes: doc_id, size, source_size, target, taken, shards.
 
     One row per row of ``docs``, repeated ones included. Repeats of a word range
-    count each time. Null and empty texts have size and taken 0.
+    count each time. ``shards`` lists the output shards that the words were drawn
+    for. Null and empty texts have size and taken 0 and no shards.
     """
     streams, targets = source_streams(docs, seed)
     taken = (
-        mixture(streams, targets, block_words, seed)
-        .groupBy("source_number", "stream_start").agg(F.sum(F.col("word_to") - F.col("word_from")).alias("taken"))
+        mixture(streams, targets, block_words, seed, shard_slots)
+        .groupBy("source_number", "stream_start")
+        .agg(F.sum(F.col("word_to") - F.col("word_from")).alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
         .withColumn("has_words", F.lit(True))
     )
     return (
         streams.withColumn("has_words", F.col("size") > 0)
         .join(taken, ["source_number", "stream_start", "has_words"], "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select(
+            "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+            F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards"),
+        )
     )
 
 
@@ -206,18 +214,8 @@ def _cut_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
 
-def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """The mixture as documents: doc_id, text, lang, source, n_chars.
-
-    A document that the mixture takes whole keeps its text as it is, once for
-    each pass; one taken in part gives a row for each unbroken stretch of words.
-    Documents without words are not in the mixture.
-    """
-    streams, targets = source_streams(docs, seed)
-    ranges = (
-        mixture(streams, targets, block_words, seed)
-        .groupBy("source_number", "stream_start").agg(F.collect_list(F.struct("pass", "word_from", "word_to")).alias("ranges"))
-    )
+def _texts_with_ranges(docs: DataFrame, streams: DataFrame, ranges: DataFrame) -> DataFrame:
+    """doc_id, text, lang and source of the documents in the mixture, with their size and ``ranges``."""
     # Rows with equal id, source and text are interchangeable: they are numbered on both sides and meet one to one.
     keys = ["_id", "_source", "_hash"]
     places = (
@@ -230,10 +228,49 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
         docs.select("doc_id", "text", "lang", "source", _key("doc_id", "_id"), _key("source", "_source"), F.xxhash64("text").alias("_hash"))
         .withColumn("_copy", F.row_number().over(Window.partitionBy(*keys).orderBy("lang")))
     )
-    cut = texts.join(places, [*keys, "_copy"]).mapInPandas(_cut_texts, "doc_id long, text string, lang string, source string")
+    return texts.join(places, [*keys, "_copy"])
+
+
+def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
+    """The mixture as documents: doc_id, text, lang, source, n_chars.
+
+    A document that the mixture takes whole keeps its text as it is, once for
+    each pass; one taken in part gives a row for each unbroken stretch of words.
+    Documents without words are not in the mixture.
+    """
+    streams, targets = source_streams(docs, seed)
+    ranges = (
+        mixture(streams, targets, block_words, seed)
+        .groupBy("source_number", "stream_start").agg(F.collect_list(F.struct("pass", "word_from", "word_to")).alias("ranges"))
+    )
+    cut = _texts_with_ranges(docs, streams, ranges).mapInPandas(_cut_texts, "doc_id long, text string, lang string, source string")
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _slot_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc_id, text, source, ranges in batch[["doc_id", "text", "source", "ranges"]].itertuples(index=False):
+            spans = [m.span() for m in WORD.finditer(text)]
+            rows = [(r["shard"], source, r["slot"], doc_id, text[spans[r["word_from"]][0] : spans[r["word_to"] - 1][1]]) for r in ranges]
+            yield pd.DataFrame(rows, columns=["shard", "source", "slot", "doc_id", "text"]).astype({"doc_id": "Int64"})
+
+
+def mixed_shards(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """The mixture as its output shards hold it: shard, source, slot, doc_id, text.
+
+    How many blocks of each source a shard holds was drawn for it. A block is one
+    slot of its source; it has a row for each document that it touches. Write the
+    rows partitioned by ``shard`` to get one folder for each. Documents without
+    words are not in the mixture.
+    """
+    streams, targets = source_streams(docs, seed)
+    ranges = (
+        mixture(streams, targets, block_words, seed, shard_slots)
+        .groupBy("source_number", "stream_start").agg(F.collect_list(F.struct("shard", "slot", "word_from", "word_to")).alias("ranges"))
+    )
+    return _texts_with_ranges(docs, streams, ranges).mapInPandas(_slot_texts, "shard long, source string, slot long, doc_id long, text string")
+
+
 def _key(column: str, name: str) -> Column:
     """A column as text that is never null, so that null keys meet."""
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("")).alias(name)

@@ -83,6 +83,30 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert {k: v for k, v in taken.items() if v} == dict(words)
 
 
+def test_mixed_shards_hold_the_blocks_drawn_for_them(spark):
+    _, df = _docs(spark, 150)
+    options = {"block_words": 16, "shard_slots": 200}
+    docs = mixing.mixed_words(df, **options).collect()
+    rows = mixing.mixed_shards(df, **options).collect()
+    words, shards, slots = defaultdict(int), defaultdict(set), defaultdict(set)
+    for r in rows:
+        words[r.doc_id] += len(r.text.split())
+        shards[r.doc_id].add(r.shard)
+        slots[r.shard].add((r.source, r.slot))
+    taken, listed = defaultdict(int), defaultdict(set)
+    for r in docs:
+        taken[r.doc_id] += r.taken
+        listed[r.doc_id] |= set(r.shards)
+    assert {k: v for k, v in taken.items() if v} == dict(words)
+    assert {k: v for k, v in listed.items() if v} == dict(shards)
+    # Every slot lies in one shard, and the shards' counts scatter around the mean as drawn ones do.
+    counts = [len(v) for v in slots.values()]
+    assert sum(counts) == len(set().union(*slots.values())) and len(counts) > 5
+    assert len(set(counts)) > 1 and all(abs(n - sum(counts) / len(counts)) < 6 * 200**0.5 for n in counts)
+    other = mixing.mixed_shards(df, seed=1, **options).groupBy("shard").agg(F.countDistinct("source", "slot").alias("n"))
+    assert sorted(r.n for r in other.collect()) != sorted(counts)
+
+
 def test_shards_are_even_and_match_the_mixture(spark):
     rows, df = _docs(spark)
     got = sharding.stratified_shards(df.withColumn("shard", F.lit("old")), "source", 7).collect()
