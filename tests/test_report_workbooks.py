@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import tempfile
 import zipfile
+import zlib
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from balancebook import LedgerTables
 from balancebook.operators.ordering import positions_by_sort
 from balancebook.sources import export
-from balancebook.sources.report_workbooks import REPORT_ORDER, column_letters, report_workbooks, workbooks
+from balancebook.sources.report_workbooks import REPORT_ORDER, column_letters, joined_checksum, report_workbooks, workbooks
 from balancebook.sources.workbooks import sheet_rows
 from tests.conftest import tables_dir
 
@@ -105,3 +106,25 @@ def test_workbooks_hold_the_report(spark, name):
         assert book.report == name and header == tuple(report.columns) and len(rows) == book.n_rows <= 50
         got += rows
     assert got == want
+
+
+def test_rows_are_packed_where_they_are_read(spark):
+    """Only packed stretches travel between tasks; those of one workbook may come from many files."""
+    df = spark.range(3000).select(F.lit("C").alias("company_code"), F.lit(2024).alias("report_year"), F.col("id").alias("n")).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        folder = new_folder()
+        books = workbooks(df, ["n"], folder)
+        assert len(list(Path(folder).glob("*.parquet"))) > 3
+        plan = books._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("Exchange hashpartitioning") < plan.index("MapInArrow") and "Window" not in plan[: plan.index("MapInArrow")]
+        [book] = books.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert zipfile.ZipFile(io.BytesIO(book.content)).testzip() is None
+    assert [r[2] for r in sheet(book.content, 3)] == ["n", *map(str, range(3000))]
+
+
+def test_joined_checksum():
+    for a, b in ((b"", b""), (b"a", b""), (b"", b"b"), (b"abc" * 99, b"xyz" * 1001)):
+        assert joined_checksum(zlib.crc32(a), zlib.crc32(b), len(b)) == zlib.crc32(a + b)
