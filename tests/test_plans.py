@@ -64,3 +64,18 @@ def test_reports_without_broadcast_hints_agree(spark):
     for name in ("general_ledger", "trial_balance", "vendor_ledger", "bank_trial_balance"):
         a, b = REPORTS[name](hinted), REPORTS[name](unhinted)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_large_documents_give_the_same_vouchers(spark):
+    """Whether a document fits one task or is split over several does not show; ``odd`` has lines without a document number."""
+    lines = LedgerTables(spark, tables_dir("odd")).journal_lines
+    whole = vouchers.journal_voucher(lines)
+    assert whole.where("document_no is null").count() > 1
+    for limit in (0, 2):
+        split = vouchers.journal_voucher(lines, large_group_lines=limit)
+        assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()
+
+
+def test_vouchers_sort_lines_once(spark):
+    plan = vouchers.journal_voucher(LedgerTables(spark, tables_dir("sf0.001")).journal_lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
