@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from balancebook.functions.columns import MONEY, path_segment, trim_all
 from balancebook.operators.ordering import positions
+from balancebook.sources.export import by_company_year
 from balancebook.sources.scans import JOURNAL_LINE_COLUMNS
 
 # Columns converted to a type other than text.
@@ -273,7 +274,7 @@ def write_landing(
     if repeated:
         new = new.join(_landed_before(read_landed(spark, table_path), again), UPLOAD_ROW, "left_anti").select(*raw.columns)
     rows = landed_rows(new).withColumn("line_seq", F.col("line_seq") + last)
-    rows.write.mode("append").partitionBy("company_code", "report_year").parquet(table_path)
+    by_company_year(rows).write.mode("append").partitionBy("company_code", "report_year").parquet(table_path)
     _, misfiled = split_misfiled(new)
     if repeated:
         append_new(misfiled, quarantine_path, UPLOAD_ROW)

@@ -31,6 +31,10 @@ RAW_SCHEMA = (
 )
 
 
+# Uploads of one micro-batch. A batch has a fixed cost, so their number follows the size of what has arrived, not the number of files.
+BATCH_BYTES = 1 << 30
+
+
 @dataclass(frozen=True)
 class LandingPaths:
     """Folders of one landing stream: incoming uploads, outputs and checkpoints (shared storage)."""
@@ -76,6 +80,8 @@ def start_landing(
     reader = spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     raw = reader.parquet(paths.incoming)
 
     def land(batch: DataFrame, batch_id: int) -> None:
