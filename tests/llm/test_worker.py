@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+
 from balancebook.llm import encoding
 from balancebook.llm.worker import _KEPT, kept
 
@@ -22,3 +25,13 @@ def test_known_words_stay_within_their_bytes(monkeypatch):
     got = list(encoder.encode(texts))
     assert [len(x) // 4 for x in got] == [len(x) for x in want]
     assert encoder.known_bytes <= 50_000 and len(encoder.known) < 20
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_learned_once_whatever_punctuation_follows(name):
+    encoder = encoding.Encoder(encoding.tokenizer_text(name))
+    # Made-up texts; the last letters of the second line turn into a letter and an accent, which a sign may join.
+    texts = ["a tree, a tree. a tree?! a tree", "\u0130. \u0958. \u0958", "x<|endoftext|>. X<|ENDOFTEXT|>."]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
+    assert sum("tree" in word for word in encoder.known) == 1
