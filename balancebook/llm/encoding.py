@@ -1,7 +1,8 @@
 """Token ids of whole texts, made by a public tokenizer file of the ``tokenizers`` library.
 
 Words repeat, so each worker keeps the ids of words it has seen and asks the
-tokenizer only for new ones. That gives the same ids as encoding the whole text
+tokenizer only for new ones. When its memory for them is full it keeps the words
+it has, as common words come early, until most words of the texts are new. That gives the same ids as encoding the whole text
 for the two kinds of tokenizer accepted here: byte-level ones, whose pieces
 never reach past a blank into the next word, and ones that drop white space.
 If the tokenizer splits letters from signs, a word is kept without the
@@ -24,8 +25,9 @@ from tokenizers import Tokenizer
 
 from balancebook.llm.worker import kept
 
-KNOWN_BYTES = 180 << 20  # memory for known words in each worker
+KNOWN_BYTES = 64 << 20  # memory for known words in each worker
 BATCH_CHARS = 1_000_000
+LEARNED_AT_ONCE = 4_096  # the tokenizer's answer for a word takes many times the memory of its ids
 LETTERS_END = 0x530  # Latin, Greek and Cyrillic letters, none of which joins with its neighbours
 # A blank belongs to the word after it, and so does all white space before that blank.
 _SPACE_RUN = re.compile(r"\s ")
@@ -92,28 +94,36 @@ class Encoder:
         return 5 * sum(map(len, words)) + 150 * len(words)
 
     def _learn(self, words: list[str], tokenizer: Tokenizer, texts: list[str]) -> None:
-        for word, e in zip(words, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            ids = e.ids
-            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for i in range(0, len(words), LEARNED_AT_ONCE):
+            found = tokenizer.encode_batch_fast(texts[i : i + LEARNED_AT_ONCE], add_special_tokens=False)
+            for word, e in zip(words[i : i + LEARNED_AT_ONCE], found, strict=True):
+                ids = e.ids
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        pa.default_memory_pool().release_unused()  # else Arrow holds several times what a batch of texts needs
         words = self._words(texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
         new = [w for w in distinct if w not in self.known]
         more = self._bytes(new)
-        if self.known_bytes + more > KNOWN_BYTES:
+        full = self.known_bytes + more > KNOWN_BYTES
+        if full and 2 * len(new) > len(distinct):  # texts unlike those before, such as another language
             self.known.clear()
-            self.known_bytes = 0
+            self.known_bytes, full = 0, False
             new = distinct
             more = self._bytes(new)
-        self.known_bytes += more
         plain = list(filter(self.plain.fullmatch, new))
         self._learn(plain, self.model, [w.translate(self.pieces) for w in plain])
         other = [w for w in new if w not in self.known]
         self._learn(other, self.tokenizer, other)
         # Taken in the order of the words, their ids lie one after another in a single buffer.
         ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        if full:
+            for word in new:
+                del self.known[word]
+        else:
+            self.known_bytes += more
         _, offsets, data = ids.buffers()
         ends = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()].tolist()
         joined = data.to_pybytes() if data else b""

@@ -30,7 +30,7 @@ ORDER = 4
 DISCOUNT = 0.75
 LABELLED_DOCS = 1_000
 RANKED_TIMES = 3  # rows ranked for each one wanted, on average
-KNOWN_BYTES = 180 << 20  # memory for known words in each worker
+KNOWN_BYTES = 64 << 20  # memory for known words in each worker
 # A document may lie as far above its language's usual cross-entropy as all but one in a thousand
 # labelled documents do, times a margin for what the sample has not seen.
 ACCEPTED_SHARE = 0.999
@@ -160,20 +160,31 @@ class WordScores:
             self.scores[rows, :-1] = np.add.reduceat(log_p, starts)
             self.scores[rows, -1] = np.diff(np.r_[starts, len(owners)])
 
+    def _forget(self, words: set[str]) -> None:
+        """Takes out the words that were added last."""
+        for word in words:
+            del self.known[word]
+        self.scores[len(self.known) : len(self.known) + len(words)] = 0
+
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Cross-entropy per character in each language, and the number of characters, for each whole text."""
         out = np.zeros((len(texts), self.scores.shape[1]))
         for i in range(0, len(texts), 200):
             words = [(t or "").lower().split() for t in texts[i : i + 200]]
-            new = set().union(*words).difference(self.known)
-            if self.known_bytes + self._bytes(new) > KNOWN_BYTES:
+            distinct = set().union(*words)
+            new = distinct.difference(self.known)
+            full = self.known_bytes + self._bytes(new) > KNOWN_BYTES
+            if full and 2 * len(new) > len(distinct):  # texts unlike those before, such as another language
                 self._clear()
-                new = set().union(*words)
-            self.known_bytes += self._bytes(new)
+                new, full = distinct, False
             self._add(list(new))
             for j, w in enumerate(words, i):
                 if w:
                     out[j] = self.scores[np.fromiter(map(self.known.__getitem__, w), np.int64, len(w))].sum(axis=0, dtype=np.float64)
+            if full:
+                self._forget(new)
+            else:
+                self.known_bytes += self._bytes(new)
         out[:, :-1] /= -np.maximum(out[:, -1:], 1)
         return out
 

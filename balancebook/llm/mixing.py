@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from balancebook.llm.positions import buckets_for, running_total, unit_hash
 from balancebook.llm.storage import saved
+from balancebook.llm.worker import drop_kept
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -194,6 +195,7 @@ def mixed_words(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0,
 
 
 def _cut_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    drop_kept()
     columns = ["doc_id", "text", "lang", "source"]
     for batch in batches:
         rows = []
@@ -248,6 +250,7 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
 
 
 def _slot_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    drop_kept()
     for batch in batches:
         for doc_id, text, source, ranges in batch[["doc_id", "text", "source", "ranges"]].itertuples(index=False):
             spans = [m.span() for m in WORD.finditer(text)]

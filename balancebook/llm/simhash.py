@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from balancebook.llm.components import components
 from balancebook.llm.storage import saved
+from balancebook.llm.worker import drop_kept
 
 BITS = 64
 SEED = 42
@@ -53,6 +54,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, a hash of the text and the fingerprint of the whole text as a signed long, one row per document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drop_kept()
         for batch in batches:
             prints = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"], "fingerprint": prints.view(np.int64)})
